@@ -119,3 +119,17 @@ def score_with_model(posts: DataFrame, model_factory, text_col: str = "text",
 
     return posts.withColumn(out_col, label(F.col(text_col)))
 
+
+
+def score_with_pipeline(posts: DataFrame, model: PipelineModel, text_col: str = "text",
+                        out_col: str = "sentiment") -> DataFrame:
+    """Label posts with a fitted MLlib pipeline whose output column is ``predicted``.
+
+    Rows the model cannot score (no text) and predictions outside the three
+    labels become ``neutral``; the input columns are kept unchanged.
+    """
+    keep = posts.columns
+    scored = model.transform(posts.withColumnRenamed(text_col, "text") if text_col != "text" else posts)
+    label = F.when(F.col(text_col).isNotNull() & F.col("predicted").isin(*LABELS),
+                   F.col("predicted")).otherwise(F.lit("neutral"))
+    return scored.select(*[c for c in keep if c != out_col], label.alias(out_col))

@@ -39,3 +39,25 @@ def map_point_clusters(spark: SparkSession, root: str, k: int = 8) -> DataFrame:
 
     points = map_points(posts(spark, root)).select("partition", "offset", "id", "longitude", "latitude")
     return cluster_summary(cluster_points(points, k=k))
+
+
+def sentiment_custom_model(spark: SparkSession, root: str, model_path: str = None) -> DataFrame:
+    """Score the topic's posts with a supplied MLlib model instead of the lexicon.
+
+    With no ``model_path`` the model is first trained on the hand-labelled
+    posts, as :func:`sentiment_model_train` does.
+    """
+    from pyspark.ml import PipelineModel
+
+    from postlens.operators.decode import decode_frame
+    from postlens.functions.text import clean_text
+    from postlens.sources.tables import read_topic
+
+    if model_path is None:
+        model_path = fresh_dir(spark, "sentiment-model")
+        rows = model.latest_labels(read_table(spark, root, "labeled_posts")).select(*MODEL_COLUMNS)
+        model.train(rows).write().overwrite().save(model_path)
+    fitted = PipelineModel.load(model_path)
+    posts = decode_frame(read_topic(spark, root)).select(
+        "partition", "offset", F.col("id_str").alias("id"), clean_text(F.col("text")).alias("text"))
+    return model.score_with_pipeline(posts, fitted)
