@@ -31,17 +31,22 @@ def parse_event_time(created_at: Column) -> Column:
     two-digit day, ``HH:mm:ss``, a signed ``hhmm`` offset and a four-digit
     year, single-spaced. The date must exist and the weekday must match the
     date as written. Anything else gives null.
-    """
-    def part(i):
-        return F.regexp_extract(created_at, _EVENT_TIME, i)
 
+    One regular-expression match checks the layout; the fields are then cut
+    out by position and by splitting on spaces.
+    """
     matched = F.coalesce(created_at.rlike(_EVENT_TIME), F.lit(False))
-    month = F.try_element_at(_index_map(MONTHS), F.lower(part(2)))
-    weekday = F.try_element_at(_index_map(WEEKDAYS), F.lower(part(1)))
-    year, day = part(10).try_cast("int"), part(3).try_cast("int")
-    hour, minute, second = part(4).try_cast("int"), part(5).try_cast("int"), part(6).try_cast("int")
-    off_h, off_m = part(8).try_cast("int"), part(9).try_cast("int")
-    sign = F.when(part(7) == "-", F.lit(-1)).otherwise(F.lit(1))
+    parts = F.split(created_at, " ")
+    clock, offset = F.get(parts, 3), F.get(parts, 4)
+    month = F.try_element_at(_index_map(MONTHS), F.lower(F.get(parts, 1)))
+    weekday = F.try_element_at(_index_map(WEEKDAYS), F.lower(F.get(parts, 0)))
+    year, day = F.get(parts, 5).try_cast("int"), F.get(parts, 2).try_cast("int")
+    hour = F.substring(clock, 1, 2).try_cast("int")
+    minute = F.substring(clock, 4, 2).try_cast("int")
+    second = F.substring(clock, 7, 2).try_cast("int")
+    off_h = F.substring(offset, 2, 2).try_cast("int")
+    off_m = F.substring(offset, 4, 2).try_cast("int")
+    sign = F.when(F.substring(offset, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
     local_date = F.try_to_date(
         F.format_string("%04d-%02d-%02d", year, month, day), "yyyy-MM-dd")
     valid = (

@@ -76,9 +76,11 @@ def user_sessions(posts: DataFrame, gap_seconds: int = 1800,
         F.col("t") - F.col("prev_t") >= gap_us)
     starts = starts.withColumn("start_here", F.when(is_start, F.col("t")))
     # Within the slice, the latest start so far; before the slice's first
-    # start, the session carried in from earlier slices.
+    # start, the session carried in from earlier slices. The range frame
+    # takes in every post at the same time, so ties share a session whatever
+    # order the two windows gave them.
     running = F.max("start_here").over(
-        in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        in_slice.rangeBetween(Window.unboundedPreceding, Window.currentRow))
     starts = starts.withColumn("session_t", F.coalesce(running, F.col("carry_start")))
     return (starts.groupBy("username", "session_t")
             .agg(F.count(F.lit(1)).alias("n"), F.max("t").alias("end_t"))

@@ -69,3 +69,16 @@ def enrich_posts(messages: DataFrame, lexicon: Lexicon, keep=("partition", "offs
 def storable(posts: DataFrame) -> DataFrame:
     """Posts that have both an id and a text (an empty text counts as present)."""
     return posts.where(F.col("id").isNotNull() & F.col("text").isNotNull())
+
+
+def storable_posts(messages: DataFrame, lexicon: Lexicon, keep=("partition", "offset"),
+                   clock=None, value_col: str = "value") -> DataFrame:
+    """``storable(enrich_posts(...))``, with the test on the decoded fields.
+
+    Cleaning keeps a text's nullness, so testing the raw id and text is the
+    same rule; it spares the optimiser from re-running the cleaning
+    expressions inside the filter it pushes below the projection.
+    """
+    decoded = decode_frame(messages, keep, value_col)
+    decoded = decoded.where(F.col("id_str").isNotNull() & F.col("text").isNotNull())
+    return enrich_decoded(decoded, lexicon, keep, clock)

@@ -11,6 +11,7 @@ so that a failing row becomes ``neutral`` instead of failing the task.
 """
 
 import sys
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -104,7 +105,7 @@ def score_with_model(posts: DataFrame, model_factory, text_col: str = "text",
     text to the model's labels (a list, first label counts) or one label.
     """
     @pandas_udf("string")
-    def label(batches):
+    def label(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         model = None
         for texts in batches:
             if model is None:

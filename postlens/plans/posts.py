@@ -38,7 +38,7 @@ def enriched(spark: SparkSession, root: str, keep=KEY, clock=None) -> DataFrame:
 
 def posts(spark: SparkSession, root: str, keep=KEY) -> DataFrame:
     """Storable posts: enriched messages with an id and a text; replays kept."""
-    return enrich.storable(enriched(spark, root, keep))
+    return enrich.storable_posts(read_topic(spark, root), lexicon(spark, root), keep)
 
 
 # Enrichment and its parts ---------------------------------------------------
@@ -223,12 +223,10 @@ def viewport_points_batch(spark: SparkSession, root: str) -> DataFrame:
 
 def duplicate_post_report(spark: SparkSession, root: str) -> DataFrame:
     topic = read_topic(spark, root)
-    lex = lexicon(spark, root)
-    delivered = enrich.storable(
-        enrich.enrich_decoded(
-            decode.decode_frame(topic, keep=("partition", "offset", "timestamp"))
-            .withColumnRenamed("timestamp", "arrival"),
-            lex, keep=("arrival",)))
+    decoded = (decode.decode_frame(topic, keep=("timestamp",))
+               .withColumnRenamed("timestamp", "arrival")
+               .where(F.col("id_str").isNotNull() & F.col("text").isNotNull()))
+    delivered = decoded.select("arrival", F.col("id_str").alias("id"))
     return delivery.duplicate_post_report(delivered)
 
 

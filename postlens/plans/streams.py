@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.operators.enrich import enrich_posts as _enrich
-from postlens.operators.enrich import storable
+from postlens.operators.enrich import storable_posts
 from postlens.plans.posts import lexicon
 from postlens.schemas import TOPIC_SCHEMA
 from postlens.settings import fresh_dir
@@ -30,7 +30,7 @@ def _run(query) -> None:
 
 
 def _posts_stream(spark, root, max_files_per_trigger=None):
-    return storable(_enrich(stream_topic(spark, root, max_files_per_trigger), lexicon(spark, root)))
+    return storable_posts(stream_topic(spark, root, max_files_per_trigger), lexicon(spark, root))
 
 
 def topic_subscribe(spark: SparkSession, root: str, max_files_per_trigger: int = 1) -> DataFrame:

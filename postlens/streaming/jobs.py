@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from postlens.functions.hashtags import post_tags
 from postlens.functions.sentiment import Lexicon, label_score
-from postlens.operators.enrich import enrich_posts, storable
+from postlens.operators.enrich import enrich_posts, storable_posts
 from postlens.operators.search import keyword_search
 from postlens.streaming.store import BatchStore, refuse_foreign_store
 
@@ -41,7 +41,7 @@ def feed_to_store(messages: DataFrame, lexicon: Lexicon, store: str, checkpoint:
     """
     spark = messages.sparkSession
     refuse_foreign_store(spark, store, checkpoint)
-    rows = store_columns(storable(enrich_posts(messages, lexicon)))
+    rows = store_columns(storable_posts(messages, lexicon))
     writer = (rows.writeStream.outputMode("append")
               .option("checkpointLocation", checkpoint)
               .foreachBatch(BatchStore(store, on_error=on_error, timeout=timeout,
