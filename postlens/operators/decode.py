@@ -40,8 +40,13 @@ def decode_frame(messages: DataFrame, keep=("partition", "offset"),
 
     Exactly one row per message: an undecodable message gives null fields.
     """
-    records = parse_object_array(F.col(value_col).cast("string"), MESSAGE_VIEW)
-    return messages.select(*[F.col(c) for c in keep], F.inline_outer(records))
+    parsed = F.from_json(F.concat(F.lit("["), F.col(value_col).cast("string"), F.lit("]")),
+                         T.ArrayType(MESSAGE_VIEW))
+    # The parse gets its own projection so that the one-element test below
+    # reads the parsed column instead of repeating the parse.
+    staged = messages.select(*[F.col(c) for c in keep], parsed.alias("_records"))
+    one = F.when(F.size("_records") == 1, F.col("_records"))
+    return staged.select(*[F.col(c) for c in keep], F.inline_outer(one))
 
 
 def decode_messages(messages: DataFrame, keep=("partition", "offset")) -> DataFrame:
