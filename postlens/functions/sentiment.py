@@ -57,27 +57,34 @@ class Lexicon:
 
 
 def first_sentence_tokens(text: Column) -> Column:
-    """Lower-cased tokens of the first sentence that holds any token (null if none)."""
-    sentences = F.split(text, SENTENCE_END)
-    per_sentence = F.transform(
-        sentences,
-        lambda s: F.transform(F.regexp_extract_all(s, F.lit(TOKEN_PATTERN), 0), lambda t: F.lower(t)))
-    return F.get(F.filter(per_sentence, lambda toks: F.size(toks) > 0), 0)
+    """Lower-cased tokens of the first sentence that holds any token (empty if none).
+
+    Text before the first token character cannot hold a token, so the
+    deciding sentence runs from that character to the next sentence end.
+    Two regular expressions cut it out without splitting the whole text.
+    """
+    from_first_token = F.regexp_extract(text, r"(?s)[\p{L}\p{N}_].*", 0)
+    sentence = F.regexp_extract(from_first_token, rf"(?s)^(.*?)(?:{SENTENCE_END}|$)", 1)
+    return F.transform(F.regexp_extract_all(sentence, F.lit(TOKEN_PATTERN), 0), lambda t: F.lower(t))
 
 
 def lexicon_score(text: Column, lexicon: Lexicon) -> Column:
-    """Sum of token weights of the deciding sentence; a token after a negator flips."""
-    toks = first_sentence_tokens(text)
+    """Sum of token weights of the deciding sentence; a token after a negator flips.
+
+    One fold over the tokens carries whether the previous token was a
+    negator along with the running sum.
+    """
     weights = lexicon.weight_map()
     negators = lexicon.negator_array()
+    start = F.struct(F.lit(False).alias("negated"), F.lit(0).alias("score"))
 
-    def signed(token, i):
+    def step(acc, token):
         w = F.coalesce(F.try_element_at(weights, token), F.lit(0))
-        after_negator = (i > 0) & F.coalesce(
-            F.array_contains(negators, F.get(toks, i - 1)), F.lit(False))
-        return F.when(after_negator, -w).otherwise(w)
+        return F.struct(
+            F.coalesce(F.array_contains(negators, token), F.lit(False)).alias("negated"),
+            (acc["score"] + F.when(acc["negated"], -w).otherwise(w)).alias("score"))
 
-    return F.aggregate(F.transform(toks, signed), F.lit(0), lambda acc, x: acc + x)
+    return F.aggregate(first_sentence_tokens(text), start, step, lambda acc: acc["score"])
 
 
 def classify(text: Column, lexicon: Lexicon) -> Column:

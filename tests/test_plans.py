@@ -12,11 +12,20 @@ def optimized_text(df) -> str:
 
 
 def test_enrichment_has_no_shuffle_and_no_python(spark, sf001):
-    plan = plan_text(posts.enrich_posts(spark, sf001))
+    from postlens.operators.enrich import enrich_posts
+
+    messages = spark.read.parquet(f"{sf001}/topic_messages.parquet")
+    plan = plan_text(enrich_posts(messages, posts.lexicon(spark, sf001)))
     assert "Exchange" not in plan
     assert "EvalPython" not in plan and "PythonUDF" not in plan
 
 
+def test_only_under_split_scans_are_spread(spark, sf001):
+    plan = plan_text(posts.enrich_posts(spark, sf001))
+    exchanges = [line for line in plan.splitlines() if "Exchange" in line]
+    assert all("RoundRobinPartitioning" in line for line in exchanges)
+
+
 def test_messages_are_parsed_once(spark, sf001):
     for job in (posts.enrich_posts, posts.storable_filter, posts.sentiment_trend,
                 posts.keyword_search):
