@@ -37,7 +37,7 @@ def _summaries(counters: int):
             for tag, c in batch["tag"].value_counts().items():
                 counts[tag] = counts.get(tag, 0) + int(c)
             counts = _prune(counts, counters)
-        yield pd.DataFrame({"tag": list(counts.keys()),
+        yield pd.DataFrame({"tag": pd.Series([str(t) for t in counts], dtype="object"),
                             "c": pd.Series(list(counts.values()), dtype="int64")})
     return run
 
