@@ -2,8 +2,12 @@
 
 The trained classifier is an MLlib ``Pipeline``: tokens as in search, word
 bigrams (so "not good" differs from "good"), hashed term frequencies, IDF and
-multinomial logistic regression. Training and scoring are distributed, and
-the saved ``PipelineModel`` scores a stream as it scores a table.
+complement naive Bayes. Fitting is two aggregation passes over the labelled
+rows (document frequencies, then per-label term weights), with no iterative
+optimisation, so its cost grows linearly with the data. Complement naive
+Bayes weighs each label against the other labels' term counts, which keeps
+the neutral label from being swamped by the polar ones. The saved
+``PipelineModel`` scores a stream as it scores a table.
 
 A caller's own Python model runs in an iterator pandas UDF: the model is
 built once per task, texts arrive in Arrow batches, and each row is guarded
@@ -16,7 +20,7 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import (HashingTF, IDF, IndexToString, NGram, RegexTokenizer,
                                 SQLTransformer, StringIndexer)
 from pyspark.sql import DataFrame
@@ -42,7 +46,7 @@ def latest_labels(labelled: DataFrame) -> DataFrame:
             .select("post_id", "r.text", "r.label", "r.labeled_at"))
 
 
-def sentiment_pipeline(num_features: int = 1 << 18, reg: float = 0.01, max_iter: int = 100) -> Pipeline:
+def sentiment_pipeline(num_features: int = 1 << 18, smoothing: float = 0.2) -> Pipeline:
     """An unfitted text -> label pipeline; input column ``text``, output ``predicted``."""
     return Pipeline(stages=[
         SQLTransformer(statement="SELECT *, coalesce(text, '') AS model_text FROM __THIS__"),
@@ -53,8 +57,8 @@ def sentiment_pipeline(num_features: int = 1 << 18, reg: float = 0.01, max_iter:
         HashingTF(inputCol="terms", outputCol="tf", numFeatures=num_features),
         IDF(inputCol="tf", outputCol="features", minDocFreq=1),
         StringIndexer(inputCol="label", outputCol="label_index", handleInvalid="keep"),
-        LogisticRegression(featuresCol="features", labelCol="label_index", family="multinomial",
-                           regParam=reg, maxIter=max_iter, predictionCol="prediction"),
+        NaiveBayes(featuresCol="features", labelCol="label_index", modelType="complement",
+                   smoothing=smoothing, predictionCol="prediction"),
     ])
 
 

@@ -2,12 +2,14 @@
 
 import collections
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from postlens.functions.hashtags import post_tags
 from postlens.operators import authors, documents, graph, sketches
+from postlens.operators import model as model_ops
 from postlens.plans import models, posts, store
 
 
@@ -209,6 +211,19 @@ def test_sentiment_model_eval_shape(spark, sf001):
         assert 0.0 <= r.precision <= 1.0 and 0.0 <= r.recall <= 1.0
 
 
+def test_sentiment_model_eval_held_out_accuracy(spark):
+    from tests.conftest import data_root
+
+    sf = os.path.join(data_root(), "sf0.1")
+    rows = models.sentiment_model_eval(spark, sf).collect()
+    labelled = model_ops.latest_labels(spark.read.parquet(os.path.join(sf, "labeled_posts.parquet")))
+    held_out = labelled.where(F.col("labeled_at") >= F.lit("2026-05-30 00:00:00").cast("timestamp"))
+    assert sum(r.support for r in rows) == held_out.count()
+    assert min(r.support for r in rows) >= 300
+    for r in rows:
+        assert r.precision >= 0.6 and r.recall >= 0.6, r
+
+
 def test_caller_model_failures_become_neutral(spark):
     from postlens.operators.model import score_with_model
 
