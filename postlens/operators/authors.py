@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from postlens.functions.geo import has_point
+from postlens.functions.sentiment import label_score
 from postlens.functions.time import utc_day
 
 
@@ -18,6 +19,19 @@ def author_post_counts(posts: DataFrame) -> DataFrame:
                  F.max("timestamp").alias("last_event")))
 
 
+def author_sentiment_gauge(posts: DataFrame) -> DataFrame:
+    """(username, n, avg_score): each author's posts and mean sentiment score.
+
+    Scores are positive 1, neutral 0 and negative -1, as on the overall
+    gauge. Count and sum combine before the shuffle, so a prolific author
+    costs one partial row per task.
+    """
+    return (posts.where(F.col("username").isNotNull())
+            .groupBy("username")
+            .agg(F.count(F.lit(1)).alias("n"),
+                 F.avg(label_score(F.col("sentiment")).cast("double")).alias("avg_score")))
+
+
 def approx_distinct_authors(posts: DataFrame, rsd: float = 0.01) -> DataFrame:
     """(bucket, est_authors): HyperLogLog++ estimate of distinct usernames per UTC day.
 

@@ -41,6 +41,18 @@ def hashtag_daily_counts(posts: DataFrame) -> DataFrame:
     return rows.groupBy("bucket", "tag").agg(F.count(F.lit(1)).alias("n"))
 
 
+def hashtag_sentiment_daily(posts: DataFrame) -> DataFrame:
+    """(bucket, tag, sentiment, n): posts per UTC event day, tag and sentiment label.
+
+    Shows which tags carry the good and the bad news each day. A hot tag or
+    day is absorbed by partial counting before the shuffle.
+    """
+    rows = tag_rows(posts.where(F.col("timestamp").isNotNull()),
+                    utc_day(F.col("timestamp")).alias("bucket"), "sentiment")
+    return (rows.groupBy("bucket", "tag", "sentiment").agg(F.count(F.lit(1)).alias("n"))
+            .select("bucket", "tag", "sentiment", "n"))
+
+
 def tag_pairs(posts: DataFrame) -> DataFrame:
     """One row per post and unordered pair of its distinct tags, tag_a < tag_b."""
     tags = F.col("tags")

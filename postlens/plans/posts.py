@@ -175,6 +175,10 @@ def hashtag_daily_counts(spark: SparkSession, root: str) -> DataFrame:
     return hashtags.hashtag_daily_counts(posts(spark, root))
 
 
+def hashtag_sentiment_daily(spark: SparkSession, root: str) -> DataFrame:
+    return hashtags.hashtag_sentiment_daily(posts(spark, root))
+
+
 def hashtag_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
     return hashtags.hashtag_cooccurrence(posts(spark, root))
 
@@ -195,6 +199,10 @@ def author_post_counts(spark: SparkSession, root: str) -> DataFrame:
     return authors.author_post_counts(posts(spark, root))
 
 
+def author_sentiment_gauge(spark: SparkSession, root: str) -> DataFrame:
+    return authors.author_sentiment_gauge(posts(spark, root))
+
+
 def approx_distinct_authors(spark: SparkSession, root: str) -> DataFrame:
     return authors.approx_distinct_authors(posts(spark, root))
 

@@ -258,6 +258,12 @@ SELECT bucket, tag, count(*) AS n FROM (
 ) GROUP BY 1, 2
 """)
 
+HASHTAG_SENTIMENT_DAILY_SQL = _with_posts(f"""
+SELECT bucket, tag, sentiment, count(*) AS n FROM (
+  SELECT {_DAY} AS bucket, sentiment, unnest({_TAGS}) AS tag FROM posts WHERE "timestamp" IS NOT NULL
+) GROUP BY 1, 2, 3
+""")
+
 HASHTAG_COOCCURRENCE_SQL = _with_posts(f"""
 SELECT a.tag AS tag_a, b.tag AS tag_b, count(*) AS n
 FROM (SELECT "partition", "offset", unnest({_TAGS}) AS tag FROM posts) a
@@ -273,6 +279,11 @@ SELECT username, count(*) AS n,
 FROM posts WHERE username IS NOT NULL GROUP BY username
 """)
 
+AUTHOR_SENTIMENT_GAUGE_SQL = _with_posts(f"""
+SELECT username, count(*) AS n, avg({_SCORE})::DOUBLE AS avg_score
+FROM posts WHERE username IS NOT NULL GROUP BY username
+""")
+
 MAP_GRID_COUNTS_SQL = _with_posts(f"""
 SELECT floor(round(location.longitude * 1000000) / 10000)::BIGINT AS cell_lon,
        floor(round(location.latitude * 1000000) / 10000)::BIGINT AS cell_lat,
