@@ -256,3 +256,23 @@ def test_viewport_cells_match_direct_test(spark, sf001):
               .select("viewport_id", "partition", "offset"))
     cells = posts.viewport_points_batch(spark, sf001).select("viewport_id", "partition", "offset")
     assert direct.exceptAll(cells).count() == 0 and cells.exceptAll(direct).count() == 0
+
+
+def test_saved_search_substring_join_matches_inline(spark, sf001):
+    from postlens.operators.search import saved_searches
+    from postlens.sources.tables import read_table
+
+    docs = read_table(spark, sf001, "stored_posts")
+    # Made-up requests for the test, with odd rows: accents, a dotted capital I,
+    # an unknown mode, no keywords and a term longer than any word.
+    extra = spark.createDataFrame(
+        [(9001, "Flo, ROAD  shel", "substring"), (9002, "café İstanbul", "SUBSTRING"),
+         (9003, "water", "exact"), (9004, None, "substring"), (9005, "a" * 300, "substring"),
+         (9006, "ter", None)],
+        "request_id long, keywords string, match_mode string")
+    requests = read_table(spark, sf001, "search_requests").select(
+        "request_id", "keywords", "match_mode").unionByName(extra)
+    inline = saved_searches(docs, requests)
+    joined = saved_searches(docs, requests, max_substring_terms=0)
+    assert inline.count() > 0
+    assert inline.exceptAll(joined).count() == 0 and joined.exceptAll(inline).count() == 0
