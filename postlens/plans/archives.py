@@ -11,7 +11,7 @@ from postlens.sources.tables import read_table, read_topic
 
 
 def _lines(spark, root):
-    return read_table(spark, root, "post_archive")
+    return read_table(spark, root, "post_archive", spread=True)
 
 
 def archive_validate(spark: SparkSession, root: str) -> DataFrame:
