@@ -284,6 +284,25 @@ SELECT username, count(*) AS n, avg({_SCORE})::DOUBLE AS avg_score
 FROM posts WHERE username IS NOT NULL GROUP BY username
 """)
 
+USER_SESSIONS_SQL = _with_posts("""
+, timed AS (
+  SELECT username, "timestamp"::TIMESTAMP AS t FROM posts
+  WHERE username IS NOT NULL AND "timestamp" IS NOT NULL
+), marked AS (
+  SELECT username, t,
+         CASE WHEN t - lag(t) OVER (PARTITION BY username ORDER BY t) < INTERVAL 30 MINUTE
+              THEN 0 ELSE 1 END AS starts
+  FROM timed
+), numbered AS (
+  SELECT username, t,
+         sum(starts) OVER (PARTITION BY username ORDER BY t ROWS UNBOUNDED PRECEDING) AS session_no
+  FROM marked
+)
+SELECT username, min(t) AS session_start, max(t) + INTERVAL 30 MINUTE AS session_end,
+       count(*) AS n
+FROM numbered GROUP BY username, session_no
+""")
+
 MAP_GRID_COUNTS_SQL = _with_posts(f"""
 SELECT floor(round(location.longitude * 1000000) / 10000)::BIGINT AS cell_lon,
        floor(round(location.latitude * 1000000) / 10000)::BIGINT AS cell_lat,

@@ -117,8 +117,11 @@ def archive_backfill(spark: SparkSession, root: str, max_files_per_trigger: int
 
 
 def _live(spark, root, start, keys, label):
+    """Run a live view to the end of the topic; ``keys`` None means a Complete-mode view."""
     out = fresh_dir(spark, label)
     _run(start(_posts_stream(spark, root), f"{out}/data", f"{out}/ck"))
+    if keys is None:
+        return jobs.latest_batch(spark, f"{out}/data")
     return jobs.current_view(spark, f"{out}/data", keys)
 
 
@@ -127,15 +130,20 @@ def live_trend(spark: SparkSession, root: str) -> DataFrame:
 
 
 def live_gauge(spark: SparkSession, root: str) -> DataFrame:
-    return _live(spark, root, jobs.live_gauge, [], "live-gauge")
+    return _live(spark, root, jobs.live_gauge, None, "live-gauge")
 
 
 def live_hashtag_counts(spark: SparkSession, root: str) -> DataFrame:
-    return _live(spark, root, jobs.live_hashtag_counts, ["window_start", "tag"], "live-tags")
+    return _live(spark, root, jobs.live_hashtag_counts, None, "live-tags")
 
 
 def live_sentiment_trend(spark: SparkSession, root: str) -> DataFrame:
-    return _live(spark, root, jobs.live_sentiment_trend, ["bucket", "sentiment"], "live-sentiment")
+    return _live(spark, root, jobs.live_sentiment_trend, None, "live-sentiment")
+
+
+def live_user_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Author activity sessions (30-minute gaps) maintained on the stream."""
+    return _live(spark, root, jobs.live_user_sessions, None, "live-sessions")
 
 
 def live_keyword_matches(spark: SparkSession, root: str, keyword: str = "flood") -> DataFrame:

@@ -112,8 +112,17 @@ class UpdateLog:
         self.store(batch, batch_id)
 
 
+def latest_batch(spark, path: str) -> DataFrame:
+    """The rows of the last batch of an :class:`UpdateLog` folder: a Complete-mode result.
+
+    In Complete mode every batch holds the whole result, and a key can vanish
+    from it (two sessions merging into one), so only the last batch counts.
+    """
+    return current_view(spark, path, [])
+
+
 def current_view(spark, path: str, keys) -> DataFrame:
-    """Latest emitted row per key of an :class:`UpdateLog` folder."""
+    """Latest emitted row per key of an :class:`UpdateLog` folder (Update mode)."""
     rows = spark.read.parquet(path)
     value_cols = [c for c in rows.columns if c not in keys and c != "batch_id"]
     if not keys:
@@ -189,3 +198,24 @@ def dedupe_by_id(posts: DataFrame, path: str, checkpoint: str, trigger="availabl
                                                 "timestamp", "sentiment")
     return _trigger(first.writeStream.outputMode("append").format("parquet")
                     .option("checkpointLocation", checkpoint).option("path", path), trigger).start()
+
+
+def live_user_sessions(posts: DataFrame, path: str, checkpoint: str, gap_seconds: int = 1800,
+                       trigger="available_now"):
+    """Each author's activity sessions kept current, Complete mode, no lateness limit.
+
+    Posts less than ``gap_seconds`` apart share a session and ``session_end``
+    is the last post plus the gap. Spark's session windows also join posts
+    exactly one gap apart, so the window is one microsecond (the timestamp
+    resolution) shorter than the gap and the microsecond is added back to
+    the end. The state per author is one entry per session, not per post,
+    so a prolific author costs as many entries as sessions.
+    """
+    window_us = gap_seconds * 1_000_000 - 1
+    sessions = (posts.where(F.col("username").isNotNull() & F.col("timestamp").isNotNull())
+                .groupBy("username",
+                         F.session_window("timestamp", f"{window_us} microseconds").alias("s"))
+                .agg(F.count(F.lit(1)).alias("n"))
+                .select("username", F.col("s.start").alias("session_start"),
+                        F.timestamp_micros(F.unix_micros("s.end") + 1).alias("session_end"), "n"))
+    return _start_update(sessions, "complete", path, checkpoint, trigger)

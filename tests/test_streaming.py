@@ -233,6 +233,7 @@ def test_live_views_equal_batch(spark, sf001):
     assert rows(streams.live_sentiment_trend(spark, sf001)) == rows(posts.sentiment_trend(spark, sf001))
     assert rows(streams.live_trend(spark, sf001)) == rows(posts.trend_hourly(spark, sf001))
     assert rows(streams.live_gauge(spark, sf001)) == rows(posts.sentiment_gauge(spark, sf001))
+    assert rows(streams.live_user_sessions(spark, sf001)) == rows(posts.user_sessions(spark, sf001))
     live = streams.live_keyword_matches(spark, sf001)
     batch = posts.keyword_search(spark, sf001, keywords=["flood"]).select(*live.columns)
     assert rows(live) == rows(batch)
@@ -245,3 +246,29 @@ def test_topic_subscribe_copies_every_row(spark, sf001):
     src = read_topic(spark, sf001)
     assert got.count() == src.count()
     assert got.exceptAll(src).count() == 0
+
+
+def test_live_sessions_merge_across_batches(spark):
+    from postlens.operators.authors import user_sessions
+
+    def at(h, m):
+        return dt.datetime(2026, 5, 4, h, m, 0)
+
+    folder = scratch(spark, "sessions")
+    # Ids 3, 6, 9 and 12 belong to user_0, ids 1 and 4 to user_1. The second file
+    # brings posts that bridge user_0's two sessions into one.
+    write_topic_files(spark, folder, [
+        [message(0, 0, 3, at(10, 0)), message(0, 1, 6, at(11, 0)), message(0, 2, 1, at(10, 0))],
+        [message(0, 3, 12, at(10, 45)), message(0, 4, 9, at(10, 20)), message(0, 5, 4, at(10, 30))],
+    ])
+    out = scratch(spark, "sessions-out")
+    jobs.live_user_sessions(storable_posts(topic_stream(spark, folder), LEXICON), f"{out}/data",
+                            f"{out}/ck").awaitTermination()
+    live = jobs.latest_batch(spark, f"{out}/data")
+    got = sorted(tuple(r) for r in live.select("username", "session_start", "session_end", "n")
+                 .collect())
+    assert got == [("user_0", at(10, 0), at(11, 30), 4),
+                   ("user_1", at(10, 0), at(10, 30), 1),
+                   ("user_1", at(10, 30), at(11, 0), 1)]
+    batch = user_sessions(storable_posts(read_topic(spark, folder), LEXICON))
+    assert sorted(tuple(r) for r in batch.collect()) == got
