@@ -15,18 +15,24 @@ def sentiment_model_train(spark: SparkSession, root: str, model_path: str = None
     """Train on every post's latest label, save the model, and label the training posts."""
     rows = model.latest_labels(read_table(spark, root, "labeled_posts")).select(*MODEL_COLUMNS)
     rows = rows.persist()
-    fitted = model.train(rows)
+    try:
+        fitted = model.train(rows)
+    finally:
+        rows.unpersist()
     fitted.write().overwrite().save(model_path or fresh_dir(spark, "sentiment-model"))
-    scored = model.predict(fitted, rows).select("post_id", "label", "predicted")
-    return scored
+    return model.predict(fitted, rows).select("post_id", "label", "predicted")
 
 
 def sentiment_model_eval(spark: SparkSession, root: str,
                          split_at="2026-05-30T00:00:00") -> DataFrame:
     """Train on labels before ``split_at``, report per-label precision and recall after it."""
-    rows = model.latest_labels(read_table(spark, root, "labeled_posts")).persist()
+    rows = model.latest_labels(read_table(spark, root, "labeled_posts"))
     cut = utc_instant(split_at)
-    fitted = model.train(rows.where(F.col("labeled_at") < cut).select(*MODEL_COLUMNS))
+    train_rows = rows.where(F.col("labeled_at") < cut).select(*MODEL_COLUMNS).persist()
+    try:
+        fitted = model.train(train_rows)
+    finally:
+        train_rows.unpersist()
     scored = model.predict(fitted, rows.where(F.col("labeled_at") >= cut).select(*MODEL_COLUMNS))
     return model.evaluate(scored)
 
