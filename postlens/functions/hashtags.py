@@ -4,6 +4,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from postlens.functions.text import jvm_trim
+
 
 def extract_hashtags(hashtag_entities: Column) -> Column:
     """Texts of the hashtag entities, in order; null list stays null."""
@@ -22,8 +24,8 @@ def coerce_hashtags(value: Column, value_type: T.DataType = None) -> Column:
         as_list = F.filter(value.cast("array<string>"), lambda x: x.isNotNull())
         return F.coalesce(as_list, empty)
     if isinstance(value_type, T.StringType):
-        stripped = F.regexp_replace(value, r",+$", "")
-        pieces = F.transform(F.split(stripped, ","), lambda p: F.trim(p))
+        stripped = F.regexp_replace(value, r",+\z", "")
+        pieces = F.transform(F.split(stripped, ","), lambda p: jvm_trim(p))
         return (F.when(value.isNull(), empty)
                 .when(value == "", F.array(F.lit("")))
                 .when(stripped == "", empty)

@@ -33,7 +33,16 @@ def squeeze_whitespace(text: Column) -> Column:
     characters included, which is what ``String.trim`` does on the JVM.
     """
     single = F.regexp_replace(text, rf"{ASCII_SPACE}+", " ")
-    return F.regexp_replace(single, r"^[\x00-\x20]+|[\x00-\x20]+$", "")
+    return jvm_trim(single)
+
+
+def jvm_trim(text: Column) -> Column:
+    """Strip characters U+0000 to U+0020 from both ends, as ``String.trim`` does.
+
+    The anchors are absolute: a plain ``$`` would also match before a final
+    line terminator (such as U+2028) and strip the spaces in front of it.
+    """
+    return F.regexp_replace(text, r"\A[\x00-\x20]+|[\x00-\x20]+\z", "")
 
 
 def clean_text(text: Column) -> Column:
