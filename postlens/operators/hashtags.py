@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from postlens.functions.hashtags import post_tags
+from postlens.functions.sentiment import label_score
 from postlens.functions.time import utc_day
 
 
@@ -53,6 +54,19 @@ def hashtag_sentiment_daily(posts: DataFrame) -> DataFrame:
             .select("bucket", "tag", "sentiment", "n"))
 
 
+def hashtag_sentiment_gauge(posts: DataFrame) -> DataFrame:
+    """(tag, n, avg_score): posts carrying each tag and their mean sentiment score.
+
+    Scores are positive 1, neutral 0 and negative -1, as on the overall
+    gauge; count and sum combine before the shuffle, so the most common tag
+    costs one partial row per task.
+    """
+    rows = tag_rows(posts, "sentiment")
+    return (rows.groupBy("tag")
+            .agg(F.count(F.lit(1)).alias("n"),
+                 F.avg(label_score(F.col("sentiment")).cast("double")).alias("avg_score")))
+
+
 def tag_pairs(posts: DataFrame) -> DataFrame:
     """One row per post and unordered pair of its distinct tags, tag_a < tag_b."""
     tags = F.col("tags")

@@ -179,6 +179,10 @@ def hashtag_sentiment_daily(spark: SparkSession, root: str) -> DataFrame:
     return hashtags.hashtag_sentiment_daily(posts(spark, root))
 
 
+def hashtag_sentiment_gauge(spark: SparkSession, root: str) -> DataFrame:
+    return hashtags.hashtag_sentiment_gauge(posts(spark, root))
+
+
 def hashtag_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
     return hashtags.hashtag_cooccurrence(posts(spark, root))
 

@@ -264,6 +264,12 @@ SELECT bucket, tag, sentiment, count(*) AS n FROM (
 ) GROUP BY 1, 2, 3
 """)
 
+HASHTAG_SENTIMENT_GAUGE_SQL = _with_posts(f"""
+SELECT tag, count(*) AS n, avg({_SCORE})::DOUBLE AS avg_score FROM (
+  SELECT sentiment, unnest({_TAGS}) AS tag FROM posts
+) GROUP BY tag
+""")
+
 HASHTAG_COOCCURRENCE_SQL = _with_posts(f"""
 SELECT a.tag AS tag_a, b.tag AS tag_b, count(*) AS n
 FROM (SELECT "partition", "offset", unnest({_TAGS}) AS tag FROM posts) a
