@@ -361,6 +361,13 @@ SELECT count(*) AS n_docs, count(DISTINCT id) AS n_ids,
 FROM stored_posts
 """
 
+STORE_DUPLICATE_REPORT_SQL = """
+SELECT id, count(*) AS copies,
+       min(epoch_ms(TRY_CAST(created_at AS BIGINT))) AS first_written,
+       max(epoch_ms(TRY_CAST(created_at AS BIGINT))) AS last_written
+FROM stored_posts GROUP BY id HAVING count(*) >= 2
+"""
+
 SENTIMENT_NORMALIZE_SQL = """
 SELECT id_str, CASE WHEN error IS NULL AND sentiment[1] IN ('positive', 'negative')
                     THEN sentiment[1] ELSE 'neutral' END AS label
