@@ -37,6 +37,11 @@ def _small_star(e: DataFrame) -> DataFrame:
     return moved.unionByName(centre)
 
 
+def _summary(e: DataFrame):
+    """Count and hash sum of an edge table: equal for equal sets of edges."""
+    return e.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+
+
 def connected_components(edges: DataFrame, nodes: DataFrame = None,
                          max_rounds: int = 200) -> DataFrame:
     """(node, component) for an undirected graph given as (src, dst) edges.
@@ -45,12 +50,13 @@ def connected_components(edges: DataFrame, nodes: DataFrame = None,
     ``nodes`` (column ``node``) without edges form their own component.
     """
     e = _oriented(edges).checkpoint()
+    before = _summary(e)
     for _ in range(max_rounds):
-        nxt = _oriented(_small_star(_oriented(_large_star(e)))).checkpoint()
-        changed = nxt.exceptAll(e).limit(1).count() + e.exceptAll(nxt).limit(1).count()
-        e = nxt
-        if changed == 0:
+        e = _oriented(_small_star(_oriented(_large_star(e)))).checkpoint()
+        after = _summary(e)
+        if after == before:
             break
+        before = after
     else:
         raise RuntimeError(f"components did not settle in {max_rounds} rounds")
     linked = e.select(F.col("u").alias("node"), F.col("v").alias("component"))
@@ -72,11 +78,10 @@ def hashtag_clusters(posts: DataFrame) -> DataFrame:
     number of tags in it.
     """
     tags = posts.select(F.array_sort(post_tags(F.col("hashtags"))).alias("tags"))
-    nodes = tags.select(F.explode("tags").alias("node")).distinct()
-    edges = (tags.where(F.size("tags") >= 2)
-             .select(F.get("tags", 0).alias("dst"),
-                     F.explode(F.slice("tags", 2, 1_000_000)).alias("src")))
-    comps = connected_components(edges, nodes)
+    # a tag's link to itself keeps tags that never share a post in the one edge table
+    edges = (tags.select(F.get("tags", F.lit(0)).alias("dst"), F.explode("tags").alias("src"))
+             .distinct().checkpoint())
+    comps = connected_components(edges, edges.select(F.col("src").alias("node")))
     sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return (comps.join(sizes, "component")
             .select(F.col("node").alias("tag"), F.col("component").alias("cluster"), "size"))
