@@ -7,7 +7,7 @@ source, n_chars), ``labels`` (doc_id, quality, toxic), ``benchmark`` (item_id, t
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.llm import simhash, toxicity
+from postlens.llm import decontaminate, packing, personal, quality, simhash, token_matrix, toxicity
 from postlens.sources.tables import read_table
 
 
@@ -22,3 +22,29 @@ def simhash_groups(spark: SparkSession, root: str) -> DataFrame:
     groups = simhash.near_duplicate_groups(read_table(spark, root, "documents"))
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"),
                          "component_id")
+
+
+def quality_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Quality measures and verdict of every document, by its language's and source's thresholds."""
+    return quality.apply_quality_rules(read_table(spark, root, "documents"))
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Where every piece of every document lies in sequences of 1,024 tokens."""
+    return packing.pack_documents(read_table(spark, root, "documents"))
+
+
+def personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in every document."""
+    return personal.find_personal_data(read_table(spark, root, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Benchmark items found in documents, one row per document and item."""
+    return decontaminate.find_leaks(read_table(spark, root, "documents"),
+                                    read_table(spark, root, "benchmark"))
+
+
+def token_matrices(spark: SparkSession, root: str) -> DataFrame:
+    """All documents as packed rows of 1,024 token ids."""
+    return token_matrix.pack_token_rows(read_table(spark, root, "documents"))
