@@ -7,7 +7,17 @@ source, n_chars), ``labels`` (doc_id, quality, toxic), ``benchmark`` (item_id, t
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.llm import decontaminate, packing, personal, quality, simhash, token_matrix, toxicity
+from postlens.llm import (
+    decontaminate,
+    packing,
+    personal,
+    ppm,
+    quality,
+    repeats,
+    simhash,
+    token_matrix,
+    toxicity,
+)
 from postlens.sources.tables import read_table
 
 
@@ -48,3 +58,13 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 def token_matrices(spark: SparkSession, root: str) -> DataFrame:
     """All documents as packed rows of 1,024 token ids."""
     return token_matrix.pack_token_rows(read_table(spark, root, "documents"))
+
+
+def text_log_probability(spark: SparkSession, root: str) -> DataFrame:
+    """Log-probability of every document under a byte model and a word baseline."""
+    return ppm.score_documents(read_table(spark, root, "documents"))
+
+
+def repeated_substrings(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without substrings that occur twice in the corpus."""
+    return repeats.remove_repeats(read_table(spark, root, "documents"))
