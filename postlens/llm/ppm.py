@@ -30,24 +30,18 @@ from postlens.llm.toxicity import held_out
 
 WORD, GRAM = 0, 1
 END = xxhash.xxh64_intdigest(b"") - (1 << 63)  # no word is empty
-BLOCK_ROWS = 5_000
+BLOCK_ROWS, BYTE_ROWS = 5_000, 500
 ORDER = 4
 LANE = 512
 
 
-class Block:
-    """Some texts as one run of bytes and one run of word numbers."""
-
-    def __init__(self, texts: pa.Array):
-        rows = [t or "" for t in texts.to_pylist()]
-        texts, self.n = pa.array(rows, pa.large_string()), len(rows)
-        # every text follows ORDER zero bytes, its first context
-        _, ends, data = pa.array(["\0" * ORDER + t for t in rows], pa.large_string()).buffers()
-        self.ends = np.frombuffer(ends, np.int64)[:self.n + 1]
-        self.data = np.frombuffer(data, np.uint8) if self.n else np.empty(0, np.uint8)
+class Words:
+    """Some texts as one run of word numbers; ``keys`` has the hash of each different word."""
 
+    def __init__(self, rows: list[str]):
+        texts = pa.array(rows, pa.large_string())
         split = pc.ascii_split_whitespace(pc.ascii_lower(texts))
-        text = np.repeat(np.arange(self.n), pc.list_value_length(split).to_numpy())
+        text = np.repeat(np.arange(len(rows)), pc.list_value_length(split).to_numpy())
         words = split.flatten()
         kept = pc.not_equal(pc.binary_length(words), 0)
         coded = words.filter(kept).dictionary_encode()
@@ -56,6 +50,15 @@ class Block:
         self.keys = np.fromiter(map(xxhash.xxh64_intdigest, coded.dictionary.to_pylist()),
                                 np.uint64, len(coded.dictionary)).view(np.int64)
 
+
+class Bytes:
+    """Some texts as one run of bytes; each follows ORDER zero bytes, its first context."""
+
+    def __init__(self, rows: list[str]):
+        _, ends, data = pa.array(["\0" * ORDER + t for t in rows], pa.large_string()).buffers()
+        self.ends = np.frombuffer(ends, np.int64)[:len(rows) + 1]
+        self.data = np.frombuffer(data, np.uint8)
+
     def grams(self) -> pa.Array:
         """Each byte of the texts with the ORDER bytes before it, as one number."""
         gram = np.zeros(max(len(self.data) - ORDER, 0), np.int64)
@@ -86,23 +89,32 @@ class Block:
         return sums[self.ends[1:]] - sums[self.ends[:-1] + ORDER]
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Block]]:
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
     for batch in batches:
         for i in range(0, batch.num_rows, BLOCK_ROWS):
             part = batch.slice(i, BLOCK_ROWS)
-            yield part, Block(part.column("text"))
+            yield part, [t or "" for t in part.column("text").to_pylist()]
+
+
+def _bytes(rows: list[str]) -> Iterator[Bytes]:
+    """The texts' bytes in smaller parts: working on them takes many times their size."""
+    for i in range(0, len(rows), BYTE_ROWS):
+        yield Bytes(rows[i:i + BYTE_ROWS])
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts of words and of bytes after their contexts, once per block."""
-    for _, block in _blocks(batches):
-        seen, times = pc.value_counts(block.grams()).flatten()
-        keys = np.concatenate([block.keys, [END], seen.to_numpy()])
-        n = np.concatenate([np.bincount(block.word, minlength=len(block.keys)), [block.n],
-                            times.to_numpy()])
-        kind = np.repeat(np.array([WORD, GRAM], np.int32), [len(block.keys) + 1, len(seen)])
-        yield pa.RecordBatch.from_arrays([pa.array(kind), pa.array(keys.astype(np.int64)),
-                                          pa.array(n.astype(np.int64))], ["kind", "key", "n"])
+    for _, rows in _blocks(batches):
+        words = Words(rows)
+        parts = [pc.value_counts(part.grams()) for part in _bytes(rows)]
+        grams = pa.Table.from_batches([pa.RecordBatch.from_struct_array(p) for p in parts])
+        grams = grams.group_by("values").aggregate([("counts", "sum")])
+        keys = [pa.array(words.keys), pa.array([END]), *grams["values"].chunks]
+        n = [pa.array(np.bincount(words.word, minlength=len(words.keys))), pa.array([len(rows)]),
+             *grams["counts_sum"].chunks]
+        kind = np.repeat(np.array([WORD, GRAM], np.int32), [len(words.keys) + 1, len(grams)])
+        yield pa.RecordBatch.from_arrays([pa.array(kind), pa.concat_arrays(keys),
+                                          pa.concat_arrays(n)], ["kind", "key", "n"])
 
 
 def trie_followers(grams: DataFrame, contexts: int) -> DataFrame:
@@ -176,21 +188,22 @@ def _requests(tables):
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 33
-        for part, block in _blocks(batches):
-            score = block.log_probability(*tables.value)
-            tokens = np.bincount(block.text, minlength=block.n) + 1
+        for part, rows in _blocks(batches):
+            block, size = Words(rows), len(rows)
+            score = np.concatenate([b.log_probability(*tables.value) for b in _bytes(rows)])
+            tokens = np.bincount(block.text, minlength=size) + 1
             texts = pa.StructArray.from_arrays(
                 [part.column("doc_id"), part.column("held_out"), pa.array(tokens.astype(np.int64)),
                  pa.array(score)], ["doc_id", "held_out", "n_tokens", "score"])
             yield pa.RecordBatch.from_arrays(
                 [pa.array([number]), pa.array([None], pa.int64()), pa.array([None], pa.binary()),
-                 pa.ListArray.from_arrays(pa.array([0, block.n], pa.int32()), texts)],
+                 pa.ListArray.from_arrays(pa.array([0, size], pa.int32()), texts)],
                 ["block", "key", "places", "texts"])
             # a place is a text's number in the block and how often it has the word
-            place, times = np.unique(block.word.astype(np.int64) * block.n + block.text,
+            place, times = np.unique(block.word.astype(np.int64) * size + block.text,
                                      return_counts=True)
-            ends = np.searchsorted(place, np.arange(len(block.keys) + 1) * block.n) * 8
-            packed = np.column_stack([place % max(block.n, 1), times]).astype("<u4")
+            ends = np.searchsorted(place, np.arange(len(block.keys) + 1) * size) * 8
+            packed = np.column_stack([place % size, times]).astype("<u4")
             words = len(block.keys)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.full(words, number)), pa.array(block.keys),
