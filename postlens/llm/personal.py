@@ -105,6 +105,13 @@ def fit_tagger(docs: DataFrame, texts: int = 600) -> Tagger | None:
     return Tagger(len(KINDS) + 1).fit(x, y)
 
 
+def _shared_tagger(docs: DataFrame):
+    """A function that gives every task the tagger fitted on ``docs``, or None without one."""
+    tagger = fit_tagger(docs)
+    weights = docs.sparkSession.sparkContext.broadcast(tagger and tagger.p)
+    return lambda: weights.value and Tagger(len(KINDS) + 1, weights=weights.value)
+
+
 def _added(text: str, tags: np.ndarray, known: list[Span]) -> list[Span]:
     """Runs of a tag that hold their kind's evidence and touch no known span."""
     edges = np.flatnonzero(np.diff(tags, prepend=0, append=0))
@@ -143,7 +150,7 @@ def _slices(texts: pd.Series, rows: int = 500) -> Iterator[list[str]]:
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """doc_id, counts of the patterns' spans per kind, their digest, and all spans as text."""
-    tagger = docs.sparkSession.sparkContext.broadcast(fit_tagger(docs))
+    tagger = _shared_tagger(docs)
 
     @F.pandas_udf("n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, "
                   "spans string")
@@ -151,7 +158,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
         for texts in batches:
             rows = []
             for part in _slices(texts):
-                for base, spans in find_spans(part, tagger.value):
+                for base, spans in find_spans(part, tagger()):
                     kinds = [kind for _, kind, _ in base]
                     digest = hashlib.sha256(_listed(base).encode()).hexdigest()
                     rows.append((*map(kinds.count, range(4)), digest, _listed(spans)))
@@ -173,13 +180,13 @@ def redact(text: str, spans: list[Span]) -> str:
 
 def redact_personal_data(docs: DataFrame) -> DataFrame:
     """``docs`` with personal data in ``text`` replaced by its kind; all other columns stay."""
-    tagger = docs.sparkSession.sparkContext.broadcast(fit_tagger(docs))
+    tagger = _shared_tagger(docs)
 
     @F.pandas_udf("string")
     def redacted(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
             clean = [redact(t, spans) for part in _slices(texts)
-                     for t, (_, spans) in zip(part, find_spans(part, tagger.value), strict=True)]
+                     for t, (_, spans) in zip(part, find_spans(part, tagger()), strict=True)]
             yield pd.Series(clean, dtype=object).where(texts.reset_index(drop=True).notna(), None)
 
     return docs.withColumn("text", redacted("text"))

@@ -138,19 +138,24 @@ def fingerprint_links(fps: DataFrame, distance: int = 3) -> DataFrame:
             .mapInPandas(_link_groups(distance), "src long, dst long").distinct())
 
 
-def near_duplicate_groups(docs: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
-    """(doc_id, fp, component_id) for every row of ``docs`` (doc_id, text).
-
-    ``component_id`` is the smallest id reachable over links of at most ``distance`` bits.
-    """
+def _grouped(docs: DataFrame, shingle: int, distance: int) -> DataFrame:
+    """(doc_id, fp, root, component_id) per row; ``root`` tells groups apart if ids repeat."""
     rows = docs.select("doc_id", _fingerprints("text", F.lit(shingle)).alias("fp")).checkpoint()
     nodes = rows.groupBy("fp").agg(F.min("doc_id").alias("first_id"))
     roots = connected_components(fingerprint_links(nodes.select("fp"), distance))
     placed = (nodes.join(roots.withColumnRenamed("node", "fp"), "fp", "left")
               .withColumn("root", F.coalesce("component", "fp")))
     ids = placed.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return (rows.join(placed.join(ids, "root").select("fp", "component_id"), "fp")
-            .select("doc_id", "fp", "component_id"))
+    return (rows.join(placed.join(ids, "root").select("fp", "root", "component_id"), "fp")
+            .select("doc_id", "fp", "root", "component_id"))
+
+
+def near_duplicate_groups(docs: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
+    """(doc_id, fp, component_id) for every row of ``docs`` (doc_id, text).
+
+    ``component_id`` is the smallest id reachable over links of at most ``distance`` bits.
+    """
+    return _grouped(docs, shingle, distance).drop("root")
 
 
 def keep_one_per_group(docs: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
@@ -158,10 +163,9 @@ def keep_one_per_group(docs: DataFrame, shingle: int = 3, distance: int = 3) ->
 
     Each group keeps the row with its smallest id; of rows that repeat that id and text one stays.
     """
-    groups = near_duplicate_groups(docs, shingle, distance)
-    kept = (groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-            .groupBy("component_id").agg(F.min("fp").alias("kept_fp"))
-            .withColumnRenamed("component_id", "kept_id"))
+    kept = (_grouped(docs, shingle, distance)
+            .where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+            .groupBy("root", F.col("doc_id").alias("kept_id")).agg(F.min("fp").alias("kept_fp")))
     own = _fingerprints("text", F.lit(shingle))
     marked = docs.withColumn("__fp", own)
     return (marked.join(kept, marked["doc_id"].eqNullSafe(kept["kept_id"])

@@ -34,10 +34,13 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 class Tagger:
     """Tags characters with 0 (nothing) to ``tags - 1``."""
 
-    def __init__(self, tags: int, hidden: int = 16, seed: int = 7):
+    def __init__(self, tags: int, hidden: int = 16, seed: int = 7, weights: dict | None = None):
+        self.hidden = hidden
+        if weights is not None:
+            self.p = weights
+            return
         draw = np.random.default_rng(seed)
         new = lambda *shape, scale: draw.normal(0, scale, shape).astype(np.float32)
-        self.hidden = hidden
         self.p = {
             "symbol": new(2, SYMBOLS, 4 * hidden, scale=0.3),  # one table per direction
             "state": new(2, hidden, 4 * hidden, scale=hidden ** -0.5),

@@ -144,11 +144,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = 12_000) -> Toxi
 
 def toxicity_score(model: ToxicityModel, spark):
     """A column function ``text -> score`` that uses the fitted model on the executors."""
-    shared = spark.sparkContext.broadcast(model)
+    shared = spark.sparkContext.broadcast((model.ratios, model.intercept, model.slopes))
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        scorer = shared.value
+        scorer = ToxicityModel(*shared.value)
         for texts in batches:
             yield pd.Series([scorer.score(t) for t in texts], dtype="float64")
 
