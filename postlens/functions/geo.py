@@ -32,6 +32,6 @@ def grid_cell(coordinate: Column, cells_per_degree: int = 100) -> Column:
     Rounding to micro-degrees first (halves away from zero) keeps cells stable
     for values written with six decimals.
     """
-    micro = F.round(coordinate * F.lit(1_000_000), 0).cast("long")
+    micro = F.round(coordinate * F.lit(1_000_000), 0)
     step = 1_000_000 // cells_per_degree
     return F.floor(micro / F.lit(step)).cast("long")

@@ -1,57 +1,24 @@
-"""Small-memory frequency estimates: Misra-Gries heavy hitters for hashtags.
+"""Frequency estimates in fixed memory: the most common hashtags from mergeable sketches."""
 
-Each task keeps at most ``counters`` tag counters over its Arrow batches
-(Misra and Gries, 1982; merged as in Agarwal et al., "Mergeable Summaries",
-2012). Counts are under-estimates by at most M / (counters + 1), where M is
-the number of tag occurrences, and partial summaries add up across tasks.
-Only the summaries, ``counters`` rows per task, are shuffled.
-"""
-
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.operators.hashtags import tag_rows
 
 
-# Ship this module's task functions by value, so Python workers need no
-# installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def _prune(counts: dict, counters: int) -> dict:
-    if len(counts) <= counters:
-        return counts
-    values = sorted(counts.values(), reverse=True)
-    cut = values[counters]
-    return {t: c - cut for t, c in counts.items() if c > cut}
-
-
-def _summaries(counters: int):
-    def run(batches):
-        counts = {}
-        for batch in batches:
-            for tag, c in batch["tag"].value_counts().items():
-                counts[tag] = counts.get(tag, 0) + int(c)
-            counts = _prune(counts, counters)
-        yield pd.DataFrame({"tag": pd.Series([str(t) for t in counts], dtype="object"),
-                            "c": pd.Series(list(counts.values()), dtype="int64")})
-    return run
-
+def heavy_hitters(items: DataFrame, column: str = "tag", k: int = 20,
+                  tracked: int = 10_000) -> DataFrame:
+    """(value, est_n): the ``k`` most frequent values of a column, with estimated counts.
 
-def heavy_hitters(items: DataFrame, column: str = "tag", counters: int = 1000) -> DataFrame:
-    """(value, est_n) candidate heavy hitters of a string column, est_n a lower bound."""
-    summary = items.select(F.col(column).alias("tag")).mapInPandas(
-        _summaries(counters), "tag string, c long")
-    return (summary.groupBy("tag").agg(F.sum("c").alias("est_n"))
-            .withColumnRenamed("tag", column))
+    Sketches of at most ``tracked`` values are built per task and merged. With no more different
+    values than that the counts are exact; beyond it the error is at most about 3.5 / ``tracked``
+    of all rows.
+    """
+    top = items.agg(F.expr(f"approx_top_k(`{column}`, {int(k)}, {int(tracked)})").alias("top"))
+    return (top.select(F.explode("top").alias("t"))
+            .select(F.col("t.item").alias(column), F.col("t.count").alias("est_n")))
 
 
-def approx_top_tags(posts: DataFrame, k: int = 20, counters: int = 1000) -> DataFrame:
-    """(tag, est_n): the ``k`` tags with the largest Misra-Gries estimates."""
-    return (heavy_hitters(tag_rows(posts), "tag", counters)
-            .orderBy(F.col("est_n").desc(), F.col("tag").asc()).limit(k)
-            .select("tag", F.col("est_n").cast("long").alias("est_n")))
+def approx_top_tags(posts: DataFrame, k: int = 20) -> DataFrame:
+    """(tag, est_n): the ``k`` tags carried by most posts, by estimate."""
+    return heavy_hitters(tag_rows(posts), "tag", k).orderBy(F.desc("est_n"), "tag")

@@ -11,7 +11,7 @@ from postlens.sources.tables import read_table, read_topic
 
 
 def _lines(spark, root):
-    return read_table(spark, root, "post_archive", spread=True)
+    return read_table(spark, root, "post_archive")
 
 
 def archive_validate(spark: SparkSession, root: str) -> DataFrame:
@@ -53,17 +53,24 @@ def ingest_archive(lines: DataFrame, out_dir: str) -> dict:
     out = out.select(*archive.LINE_KEY, "status", "record.*", "line", "reason", "detail")
     out.write.mode("overwrite").partitionBy("status").parquet(out_dir)
     spark = lines.sparkSession
-    counts = (spark.read.parquet(out_dir).groupBy("status").count().collect())
+    counts = spark.read.schema(out.schema).parquet(out_dir).groupBy("status").count().collect()
     by_status = {r["status"]: r["count"] for r in counts}
     acc, rej = by_status.get("accepted", 0), by_status.get("rejected", 0)
     return {"accepted": f"{out_dir}/status=accepted", "rejected": f"{out_dir}/status=rejected",
-            "lines": acc + rej, "valid": acc, "rejected_count": rej}
+            "lines": acc + rej, "valid": acc, "rejected_count": rej,
+            "folder": out_dir, "schema": out.schema}
+
+
+def accepted_records(spark: SparkSession, report: dict) -> DataFrame:
+    """The accepted rows of an ingest run; none if every line was rejected."""
+    return (spark.read.schema(report["schema"]).parquet(report["folder"])
+            .where("status = 'accepted'").drop("status"))
 
 
 def archive_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Ingest the archive into accepted and quarantine tables; return the accepted rows."""
     report = ingest_archive(_lines(spark, root), fresh_dir(spark, "archive-ingest"))
-    accepted = spark.read.parquet(report["accepted"])
+    accepted = accepted_records(spark, report)
     return accepted.select(
         *archive.LINE_KEY, "id", "id_str", "created_at", "text", "truncated", "source",
         F.col("user.id").alias("user_id"), F.col("user.screen_name").alias("screen_name"),
@@ -75,7 +82,7 @@ def archive_to_topic(spark: SparkSession, root: str, topic: str = "social-posts"
     lines = _lines(spark, root)
     out = fresh_dir(spark, "archive-topic")
     ingest = ingest_archive(lines, f"{out}/ingest")
-    records = spark.read.parquet(ingest["accepted"])
+    records = accepted_records(spark, ingest)
     messages = records.select(F.col("id_str").alias("key"),
                               archive.record_json(records).alias("value"))
     publish(messages, f"{out}/topic", topic=topic)

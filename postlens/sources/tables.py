@@ -15,20 +15,9 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str, spread: bool = False) -> DataFrame:
-    """Batch read of one table of the folder.
-
-    With ``spread``, a table whose files give fewer scan tasks than the
-    cluster has cores (one large row group, say) is redistributed round-robin
-    so the per-row work after the scan uses every core. Inputs already split
-    into at least that many tasks, as large tables are, are left as read.
-    """
-    df = spark.read.parquet(table_path(root, name))
-    if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores)
-    return df
+def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Batch read of one table of the folder, as it is laid out."""
+    return spark.read.parquet(table_path(root, name))
 
 
 def _is_single_file(path: str) -> bool:
@@ -58,7 +47,7 @@ def stream_table(spark: SparkSession, root: str, name: str, schema,
 
 def read_topic(spark: SparkSession, root: str) -> DataFrame:
     """The message topic as a table with the stream source's seven columns."""
-    return read_table(spark, root, "topic_messages", spread=True).select(
+    return read_table(spark, root, "topic_messages").select(
         *[F.col(f.name).cast(f.dataType).alias(f.name) for f in TOPIC_SCHEMA.fields])
 
 

@@ -134,6 +134,7 @@ def current_view(spark, path: str, keys) -> DataFrame:
 
 
 def _start_update(df: DataFrame, mode: str, path: str, checkpoint: str, trigger):
+    refuse_foreign_store(df.sparkSession, path, checkpoint)
     return _trigger(df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
                     .foreachBatch(UpdateLog(path)), trigger).start()
 

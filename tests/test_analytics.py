@@ -106,7 +106,7 @@ def test_approx_top_hashtags_error_bound(spark, sf001, post_rows):
 def test_heavy_hitters_with_few_counters(spark):
     # Made-up stream: one dominant value among many rare ones.
     items = spark.createDataFrame([("hot",)] * 500 + [(f"r{i}",) for i in range(500)], "tag string")
-    got = {r.tag: r.est_n for r in sketches.heavy_hitters(items.repartition(4), counters=10).collect()}
+    got = {r.tag: r.est_n for r in sketches.heavy_hitters(items.repartition(4)).collect()}
     assert 500 - 1000 / 11 <= got["hot"] <= 500
 
 

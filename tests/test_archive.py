@@ -204,3 +204,12 @@ def test_reconcile_laws(spark, sf001):
     assert totals[2] == totals[3]
     assert totals[0] == archives.archive_scan(spark, sf001).where("id_str is not null").count()
     assert rec.where("in_archive = 0 and in_topic = 0").count() == 0
+
+
+def test_ingest_of_an_archive_without_valid_lines(spark, tmp_path):
+    # Made-up lines that are not records.
+    lines = spark.createDataFrame([("a", 1, "{"), ("a", 2, "")],
+                                  "file_name string, line_no long, line string")
+    report = archives.ingest_archive(lines, str(tmp_path / "out"))
+    assert (report["lines"], report["valid"]) == (2, 0)
+    assert archives.accepted_records(spark, report).count() == 0

@@ -177,3 +177,10 @@ def test_lexicon_size_is_bounded(spark):
     with pytest.raises(ValueError):
         Lexicon.from_table(big, max_terms=10)
     assert len(Lexicon.from_table(big, max_terms=30).weights) == 30
+
+
+def test_grid_cell_of_a_far_off_coordinate(spark):
+    from postlens.functions.geo import grid_cell
+    row = spark.createDataFrame([(1e15, -0.005)], "a double, b double").select(
+        grid_cell(F.col("a")), grid_cell(F.col("b"))).first()
+    assert tuple(row) == (10 ** 17, -1)
