@@ -5,12 +5,15 @@ with is rendered once, as the prompt; the turns after it are each side's complet
 character ranges of a completion that a model is trained on: the texts of assistant turns with
 their end marks.
 
-Defined results for odd rows: a null text is rendered as empty and a null role as ``unknown``;
-turns are ordered by number, repeated numbers by role and text; a conversation that one side lacks
-has an empty completion there, as have two equal conversations on both sides.
+Where the sides part is found from turn numbers alone. Texts are then shuffled once, equal turns as
+one copy, and a very long conversation goes on in further rows instead of filling one task.
+
+Defined results for odd rows: a null text is rendered as empty and a null role as ``unknown``; a
+turn without number comes first; turns that repeat a number are ordered by role and text; a side
+without turns has an empty completion, as have two equal sides.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 START, END = "<|{}|>\n", "\n<|end|>\n"
@@ -39,28 +42,43 @@ def _masks(turns: Column) -> Column:
     return F.aggregate(turns, empty, step, lambda s: s["r"])
 
 
-def format_preferences(chosen: DataFrame, rejected: DataFrame) -> DataFrame:
-    """One row per conversation of either side; both have conv_id, turn, role and text.
+def _filled(side: str) -> Column:
+    turn = F.struct(F.coalesce(F.col(side)["role"], F.lit("unknown")).alias("role"),
+                    F.coalesce(F.col(side)["text"], F.lit("")).alias("text"))
+    return F.when(F.col(side).isNotNull(), turn).alias(side)
+
+
+def format_preferences(turns: DataFrame, turns_per_row: int = 256) -> DataFrame:
+    """Prompt and completions of each conversation in ``turns``.
 
-    Columns: conv_id, n_prompt_turns, prompt, chosen, rejected, chosen_masks, rejected_masks.
+    ``turns`` has conv_id, turn, and ``chosen`` and ``rejected``, each a struct of role and text
+    that is null where that side lacks the turn. Columns: conv_id, part, n_prompt_turns, prompt,
+    chosen, rejected, chosen_masks, rejected_masks. ``part`` is 0 unless turn numbers reach
+    ``turns_per_row``; a longer conversation's texts are those of its parts in order.
     """
-    turn = F.struct("turn", F.coalesce("role", F.lit("unknown")).alias("role"),
-                    F.coalesce("text", F.lit("")).alias("text"))
-    side = lambda df, name: df.select("conv_id", F.lit(name).alias("side"), turn.alias("t"))
-    ordered = lambda name: F.array_sort(F.collect_list(F.when(F.col("side") == name, F.col("t"))))
-    pairs = (side(chosen, "chosen").unionByName(side(rejected, "rejected")).groupBy("conv_id")
-             .agg(ordered("chosen").alias("c"), ordered("rejected").alias("r")))
-    alike = F.aggregate(
-        F.arrays_zip("c", "r"), F.struct(F.lit(0).alias("n"), F.lit(True).alias("on")),
-        lambda s, p: F.when(
-            s["on"] & (p["c"]["role"] == p["r"]["role"]) & (p["c"]["text"] == p["r"]["text"]),
-            F.struct((s["n"] + 1).alias("n"), F.lit(True).alias("on")))
-        .otherwise(F.struct(s["n"].alias("n"), F.lit(False).alias("on"))),
-        lambda s: s["n"])
-    rest = lambda c: F.slice(c, F.col("n_prompt_turns") + 1, F.greatest(F.size(c), F.lit(1)))
-    return (pairs.withColumn("n_prompt_turns", alike)
-            .select("conv_id", "n_prompt_turns",
-                    _rendered(F.slice("c", F.lit(1), F.col("n_prompt_turns"))).alias("prompt"),
-                    _rendered(rest("c")).alias("chosen"), _rendered(rest("r")).alias("rejected"),
-                    _masks(rest("c")).alias("chosen_masks"),
-                    _masks(rest("r")).alias("rejected_masks")))
+    number = F.coalesce(F.col("turn").cast("long"), F.lit(-1))
+    sides = turns.select("conv_id", number.alias("turn"), _filled("chosen"), _filled("rejected"))
+    part = F.greatest(F.floor(F.col("turn") / turns_per_row), F.lit(0)).alias("part")
+    same = F.col("chosen").eqNullSafe(F.col("rejected"))
+
+    parting = (sides.groupBy("conv_id", part).agg(F.min(F.when(~same, F.col("turn"))).alias("at"))
+               .withColumn("at", F.min("at").over(Window.partitionBy("conv_id"))))
+    texts = sides.select("conv_id", part, F.struct(
+        "turn", "chosen", F.when(~same, F.col("rejected")).alias("rejected"), same.alias("same"))
+        .alias("t"))
+    grouped = (texts.unionByName(parting, allowMissingColumns=True).groupBy("conv_id", "part")
+               .agg(F.max("at").alias("at"), F.array_sort(F.collect_list("t")).alias("t")))
+
+    shared = F.filter("t", lambda t: F.col("at").isNull() | (t["turn"] < F.col("at")))
+    after = F.filter("t", lambda t: t["turn"] >= F.col("at"))
+    present = lambda side: F.filter(side, lambda t: t.isNotNull())
+    staged = grouped.select(
+        "conv_id", "part", F.size(shared).alias("n_prompt_turns"),
+        present(F.transform(shared, lambda t: t["chosen"])).alias("p"),
+        present(F.transform(after, lambda t: t["chosen"])).alias("c"),
+        present(F.transform(after, lambda t: F.when(t["same"], t["chosen"])
+                            .otherwise(t["rejected"]))).alias("r"))
+    return staged.select(
+        "conv_id", "part", "n_prompt_turns", _rendered(F.col("p")).alias("prompt"),
+        _rendered(F.col("c")).alias("chosen"), _rendered(F.col("r")).alias("rejected"),
+        _masks(F.col("c")).alias("chosen_masks"), _masks(F.col("r")).alias("rejected_masks"))
