@@ -89,10 +89,9 @@ def lexicon_score(text: Column, lexicon: Lexicon) -> Column:
 
 def classify(text: Column, lexicon: Lexicon) -> Column:
     """``positive``, ``negative`` or ``neutral`` for a text; never null."""
-    score = lexicon_score(text, lexicon)
-    return (F.when(score > 0, F.lit("positive"))
-            .when(score < 0, F.lit("negative"))
-            .otherwise(F.lit("neutral")))
+    by_sign = F.array(F.lit("negative"), F.lit("neutral"), F.lit("positive"))
+    sign = F.signum(lexicon_score(text, lexicon)).cast("int")
+    return F.coalesce(F.get(by_sign, sign + 1), F.lit("neutral"))
 
 
 def normalize_label(labels: Column, error: Column = None) -> Column:

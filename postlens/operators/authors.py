@@ -44,62 +44,27 @@ def approx_distinct_authors(posts: DataFrame, rsd: float = 0.01) -> DataFrame:
             .agg(F.approx_count_distinct("username", rsd).cast("double").alias("est_authors")))
 
 
-def user_sessions(posts: DataFrame, gap_seconds: int = 1800,
-                  slice_seconds: int = 3600) -> DataFrame:
+def user_sessions(posts: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     """(username, session_start, session_end, n): sessions split by gaps of ``gap_seconds``.
 
     Two consecutive posts of a user less than the gap apart share a session;
     ``session_end`` is the last post plus the gap.
 
-    A window over each user's whole timeline would put a very active author
-    in a single task. Instead each user's timeline is cut into time slices
-    of ``slice_seconds``: posts are ordered within (user, slice) only, and a
-    small per-slice summary (first and last post, last session start) is
-    carried across slices with a window over the summaries, whose size is
-    the number of active slices rather than the number of posts.
+    Posts in one time slice as long as the gap are always less than the gap
+    apart. They are first summed up per user and slice, before the shuffle, so
+    that only these summaries are ordered, however much an author posts.
     """
-    gap = F.lit(gap_seconds)
-    rows = (posts.where(F.col("username").isNotNull() & F.col("timestamp").isNotNull())
-            .select("username", F.unix_micros("timestamp").alias("t"))
-            .withColumn("slice", F.floor(F.col("t") / F.lit(slice_seconds * 1_000_000))))
-    gap_us = gap * F.lit(1_000_000)
-
-    in_slice = Window.partitionBy("username", "slice").orderBy("t")
-    rows = rows.withColumn("prev_t", F.lag("t").over(in_slice))
-
-    summary = rows.groupBy("username", "slice").agg(
-        F.min("t").alias("first_t"), F.max("t").alias("last_t"),
-        F.max(F.when((F.col("prev_t").isNotNull()) & (F.col("t") - F.col("prev_t") >= gap_us),
-                     F.col("t"))).alias("last_inner_start"))
+    gap = gap_seconds * 1_000_000
+    t = F.unix_micros("timestamp")
+    slices = (posts.where(F.col("username").isNotNull() & F.col("timestamp").isNotNull())
+              .groupBy("username", F.floor(t / F.lit(gap)).alias("slice"))
+              .agg(F.min(t).alias("first"), F.max(t).alias("last"), F.count(F.lit(1)).alias("n")))
     by_user = Window.partitionBy("username").orderBy("slice")
-    summary = summary.withColumn("prev_last_t", F.lag("last_t").over(by_user))
-    summary = summary.withColumn(
-        "first_starts",
-        F.col("prev_last_t").isNull() | (F.col("first_t") - F.col("prev_last_t") >= gap_us))
-    # Latest session start at or before the end of each slice.
-    slice_last_start = F.coalesce(
-        F.col("last_inner_start"), F.when(F.col("first_starts"), F.col("first_t")))
-    summary = summary.withColumn(
-        "carry_start",
-        F.last(slice_last_start, ignorenulls=True).over(
-            by_user.rowsBetween(Window.unboundedPreceding, -1)))
-    summary = summary.select("username", "slice", "first_t", "first_starts", "carry_start")
-
-    starts = rows.join(summary, ["username", "slice"])
-    is_start = F.when(F.col("prev_t").isNull(), F.col("first_starts")).otherwise(
-        F.col("t") - F.col("prev_t") >= gap_us)
-    starts = starts.withColumn("start_here", F.when(is_start, F.col("t")))
-    # Within the slice, the latest start so far; before the slice's first
-    # start, the session carried in from earlier slices. The range frame
-    # takes in every post at the same time, so ties share a session whatever
-    # order the two windows gave them.
-    running = F.max("start_here").over(
-        in_slice.rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    starts = starts.withColumn("session_t", F.coalesce(running, F.col("carry_start")))
-    return (starts.groupBy("username", "session_t")
-            .agg(F.count(F.lit(1)).alias("n"), F.max("t").alias("end_t"))
-            .select("username",
-                    F.timestamp_micros("session_t").alias("session_start"),
-                    F.timestamp_micros(F.col("end_t") + gap_us).alias("session_end"),
-                    "n"))
-
+    before = F.lag("last").over(by_user)
+    starts = slices.withColumn("starts", (before.isNull() | (F.col("first") - before >= gap))
+                               .cast("int"))
+    return (starts.withColumn("session", F.sum("starts").over(by_user))
+            .groupBy("username", "session")
+            .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("n").alias("n"))
+            .select("username", F.timestamp_micros("first").alias("session_start"),
+                    F.timestamp_micros(F.col("last") + gap).alias("session_end"), "n"))

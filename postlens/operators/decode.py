@@ -1,8 +1,8 @@
 """Decoding message bytes into the narrow post view.
 
-One JSON parse per message: the value is wrapped in ``[...]`` and parsed as a
-one-element array, which makes the parser reject trailing text, several
-values and non-objects in the same pass that reads the fields.
+One JSON parse per message: the value is parsed as the first member of an
+array that a marker closes, which shows trailing text, several values and
+non-objects in the same pass that reads the fields.
 
 The parsed record is unpacked with a generator (``inline_outer``). Besides
 turning the struct into columns, the generator keeps later filters on the
@@ -18,20 +18,25 @@ from pyspark.sql import types as T
 from postlens.schemas import MESSAGE_VIEW
 
 
-def parse_object_array(text: Column, schema: T.StructType) -> Column:
-    """Parse JSON text that must be exactly one object, as a one-element array.
+# JSON as the standard has it: no single quotes, no NaN.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-    Gives ``[record]``, or null when the text is null, empty, not valid JSON,
-    not an object, or followed by more than white space. Fields are read by
-    name and a repeated key keeps its last value.
+
+def parse_marked(text: Column, schema: T.StructType) -> Column:
+    """Parse text as the first member of a JSON array that a marker member closes.
+
+    The parser stops at the end of the array. Text that closes the array early, or holds several
+    values, therefore moves or hides the marker, which :func:`is_whole_object` sees.
     """
-    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema))
-    return F.when(F.size(parsed) == 1, parsed)
+    marked = T.StructType([*schema.fields, T.StructField("_end", T.BooleanType())])
+    return F.from_json(F.concat(F.lit("["), text, F.lit(',{"_end":true}]')), T.ArrayType(marked),
+                       STRICT)
 
 
-def parse_whole_object(text: Column, schema: T.StructType) -> Column:
-    """Like :func:`parse_object_array`, but the record itself (null when refused)."""
-    return F.get(parse_object_array(text, schema), 0)
+def is_whole_object(parsed: Column) -> Column:
+    """Whether the text behind :func:`parse_marked` was exactly one JSON object."""
+    return ((F.size(parsed) == 2) & F.get(parsed, 0).isNotNull()
+            & F.coalesce(F.get(parsed, 1)["_end"], F.lit(False)))
 
 
 def decode_frame(messages: DataFrame, keep=("partition", "offset"),
@@ -40,13 +45,12 @@ def decode_frame(messages: DataFrame, keep=("partition", "offset"),
 
     Exactly one row per message: an undecodable message gives null fields.
     """
-    parsed = F.from_json(F.concat(F.lit("["), F.col(value_col).cast("string"), F.lit("]")),
-                         T.ArrayType(MESSAGE_VIEW))
-    # The parse gets its own projection so that the one-element test below
+    parsed = parse_marked(F.col(value_col).cast("string"), MESSAGE_VIEW)
+    # The parse gets its own projection so that the test below
     # reads the parsed column instead of repeating the parse.
     staged = messages.select(*[F.col(c) for c in keep], parsed.alias("_records"))
-    one = F.when(F.size("_records") == 1, F.col("_records"))
-    return staged.select(*[F.col(c) for c in keep], F.inline_outer(one))
+    one = F.when(is_whole_object(F.col("_records")), F.slice("_records", 1, 1))
+    return staged.select(*[F.col(c) for c in keep], F.inline_outer(one)).drop("_end")
 
 
 def decode_messages(messages: DataFrame, keep=("partition", "offset")) -> DataFrame:

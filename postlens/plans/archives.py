@@ -1,5 +1,7 @@
 """Jobs over the JSON-lines archive table (``post_archive``: file_name, line_no, line)."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from postlens.settings import fresh_dir
 from postlens.sources.sinks import publish
 from postlens.sources.tables import read_table, read_topic
 
+log = logging.getLogger(__name__)
+
 
 def _lines(spark, root):
     return read_table(spark, root, "post_archive")
@@ -39,8 +43,9 @@ def ingest_archive(lines: DataFrame, out_dir: str) -> dict:
 
     One pass parses and checks every line and writes a single table
     partitioned by ``status``: ``accepted`` rows carry the typed record,
-    ``rejected`` rows the raw line with its reason. Returns the two paths and
-    the total, accepted and rejected counts.
+    ``rejected`` rows the raw line with its reason. The rejected lines are then
+    written once more on their own, as the quarantine table. Logs and returns
+    the total, accepted and rejected counts, with the tables' paths.
     """
     checked = archive.validate_lines(lines)
     accepted = F.col("reason").isNull()
@@ -56,7 +61,11 @@ def ingest_archive(lines: DataFrame, out_dir: str) -> dict:
     counts = spark.read.schema(out.schema).parquet(out_dir).groupBy("status").count().collect()
     by_status = {r["status"]: r["count"] for r in counts}
     acc, rej = by_status.get("accepted", 0), by_status.get("rejected", 0)
-    return {"accepted": f"{out_dir}/status=accepted", "rejected": f"{out_dir}/status=rejected",
+    quarantine = f"{out_dir}-rejected"
+    (spark.read.schema(out.schema).parquet(out_dir).where("status = 'rejected'")
+     .select(*archive.LINE_KEY, "line", "reason", "detail").write.mode("overwrite").parquet(quarantine))
+    log.info("archive: %s lines, %s accepted, %s rejected (see %s)", acc + rej, acc, rej, quarantine)
+    return {"accepted": f"{out_dir}/status=accepted", "rejected": quarantine,
             "lines": acc + rej, "valid": acc, "rejected_count": rej,
             "folder": out_dir, "schema": out.schema}
 

@@ -7,6 +7,8 @@ processed. Outputs and checkpoints go to a fresh folder under the session's
 checkpoint directory, and the jobs return what they wrote.
 """
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from postlens.operators.enrich import storable_posts
 from postlens.plans.posts import lexicon
 from postlens.schemas import TOPIC_SCHEMA
 from postlens.settings import fresh_dir
-from postlens.sources.tables import stream_table, stream_topic
+from postlens.sources.tables import read_topic, stream_table, stream_topic
 from postlens.streaming import jobs
 from postlens.streaming.store import batch_counts as _batch_counts
 from postlens.streaming.store import read_store
@@ -48,14 +50,13 @@ def stream_enrich(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{out}/data")
 
 
-def console_sink(spark: SparkSession, root: str) -> DataFrame:
+def console_sink(spark: SparkSession, root: str, max_files_per_trigger: int = 1) -> DataFrame:
     """Print every enriched message untruncated; returns the rows printed per batch."""
     out = fresh_dir(spark, "console")
-    query = jobs.stream_enrich(stream_topic(spark, root), lexicon(spark, root), f"{out}/ck",
-                               sink="console", trigger="available_now")
-    _run(query)
-    progress = [(int(p["batchId"]), int(p["numInputRows"])) for p in query.recentProgress]
-    return spark.createDataFrame(progress, "batch_id long, rows long")
+    printer = jobs.ConsolePrinter()
+    _run(jobs.stream_enrich(stream_topic(spark, root, max_files_per_trigger), lexicon(spark, root),
+                            f"{out}/ck", trigger="available_now", printer=printer))
+    return spark.createDataFrame(printer.printed, "batch_id long, rows long")
 
 
 def _feed(spark, root, out, **kw):
@@ -156,3 +157,27 @@ def stream_dedupe_by_id(spark: SparkSession, root: str) -> DataFrame:
     out = fresh_dir(spark, "dedupe")
     _run(jobs.dedupe_by_id(_posts_stream(spark, root), f"{out}/data", f"{out}/ck"))
     return spark.read.parquet(f"{out}/data")
+
+
+def stream_resume(spark: SparkSession, root: str, batches_per_run: int = 2,
+                  max_files_per_trigger: int = None) -> DataFrame:
+    """The main job stopped every ``batches_per_run`` micro-batches and resumed to the topic's end.
+
+    The topic is first laid out as one file per core, so that it takes several micro-batches.
+    """
+    out = fresh_dir(spark, "stream-resume")
+    cores = spark.sparkContext.defaultParallelism
+    read_topic(spark, root).repartition(cores).write.parquet(f"{out}/topic_messages.parquet")
+    done = False
+    while not done:
+        stream = stream_topic(spark, out, max_files_per_trigger or max(cores // 4, 1))
+        query = jobs.feed_to_store(stream, lexicon(spark, root), f"{out}/store", f"{out}/ck",
+                                   trigger="available_now")
+        while query.isActive and len(query.recentProgress) < batches_per_run:
+            time.sleep(0.1)
+        done = not query.isActive
+        query.stop()
+        if query.exception():
+            raise query.exception()
+    return read_store(spark, f"{out}/store").select(
+        "source_partition", "source_offset", "batch_id", "id", "text", "timestamp", "sentiment")

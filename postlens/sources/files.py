@@ -14,6 +14,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs_path(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isFile())
+
+
 def has_data_files(spark: SparkSession, path: str) -> bool:
     """Whether a folder holds a visible file; names starting with _ or . are hidden."""
     fs, p = _fs_path(spark, path)

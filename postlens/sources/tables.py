@@ -3,12 +3,12 @@
 Each table is ``<root>/<name>.parquet`` (a file or a folder of part files).
 """
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.schemas import TOPIC_SCHEMA
+from postlens.sources.files import is_file
+from postlens.sources.sinks import subscriber_options
 
 
 def table_path(root: str, name: str) -> str:
@@ -20,13 +20,6 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def _is_single_file(path: str) -> bool:
-    """Whether a local table path is one Parquet file rather than a folder."""
-    if "://" in path and not path.startswith("file:"):
-        return False
-    return os.path.isfile(path.removeprefix("file:"))
-
-
 def stream_table(spark: SparkSession, root: str, name: str, schema,
                  max_files_per_trigger: int = None) -> DataFrame:
     """Read one table of the folder as a file stream.
@@ -40,7 +33,7 @@ def stream_table(spark: SparkSession, root: str, name: str, schema,
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if _is_single_file(path):
+    if is_file(spark, path):
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
     return reader.parquet(path)
 
@@ -54,3 +47,9 @@ def read_topic(spark: SparkSession, root: str) -> DataFrame:
 def stream_topic(spark: SparkSession, root: str, max_files_per_trigger: int = None) -> DataFrame:
     """The message topic dump folder as a stream with the topic source's columns."""
     return stream_table(spark, root, "topic_messages", TOPIC_SCHEMA, max_files_per_trigger)
+
+
+def subscribe(spark: SparkSession, bootstrap_servers: str, topic: str, **options) -> DataFrame:
+    """The post topic of a Kafka cluster as a stream; options as in ``subscriber_options``."""
+    return (spark.readStream.format("kafka")
+            .options(**subscriber_options(bootstrap_servers, topic, **options)).load())

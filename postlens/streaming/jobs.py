@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from postlens.functions.hashtags import post_tags
 from postlens.functions.sentiment import Lexicon, label_score
+from postlens.operators.documents import shape_documents
 from postlens.operators.enrich import enrich_posts, storable_posts
 from postlens.operators.search import keyword_search
+from postlens.sources.sinks import append_documents
 from postlens.streaming.store import BatchStore, refuse_foreign_store
 
 
@@ -31,24 +33,36 @@ def store_columns(posts: DataFrame) -> DataFrame:
             .withColumnRenamed("offset", "source_offset"))
 
 
+def document_writer(target: str, fmt: str = "parquet", **options):
+    """A batch writer that appends each micro-batch to a document store.
+
+    A batch that runs again after a failure appends its documents again.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        append_documents(shape_documents(batch), target, fmt, **options)
+
+    return write
+
+
 def feed_to_store(messages: DataFrame, lexicon: Lexicon, store: str, checkpoint: str,
                   trigger="10 seconds", on_error: str = "fail", timeout: float = None,
-                  cap: int = None, cap_order=None, query_name: str = None):
+                  cap: int = None, cap_order=None, query_name: str = None, writer=None):
     """The main job: enrich the topic, drop rows without id or text, store every batch.
 
     Rows keep ``source_partition`` and ``source_offset``; nothing is
     de-duplicated by id. A new checkpoint over a non-empty store is refused.
+    ``writer`` stores each batch elsewhere, such as :func:`document_writer`.
     """
     spark = messages.sparkSession
     refuse_foreign_store(spark, store, checkpoint)
     rows = store_columns(storable_posts(messages, lexicon))
-    writer = (rows.writeStream.outputMode("append")
+    stream = (rows.writeStream.outputMode("append")
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(BatchStore(store, on_error=on_error, timeout=timeout,
-                                       cap=cap, cap_order=cap_order)))
+              .foreachBatch(BatchStore(store, on_error=on_error, timeout=timeout, cap=cap,
+                                       cap_order=cap_order, writer=writer)))
     if query_name:
-        writer = writer.queryName(query_name)
-    return _trigger(writer, trigger).start()
+        stream = stream.queryName(query_name)
+    return _trigger(stream, trigger).start()
 
 
 def stream_to_store(messages: DataFrame, lexicon: Lexicon, store: str, checkpoint: str,
@@ -62,13 +76,33 @@ def stream_to_store(messages: DataFrame, lexicon: Lexicon, store: str, checkpoin
                     .foreachBatch(BatchStore(store, on_error=on_error)), trigger).start()
 
 
+class ConsolePrinter:
+    """``foreachBatch`` sink that prints every row whole, as JSON, one partition at a time.
+
+    ``printed`` has (batch id, rows) of each batch.
+    """
+
+    def __init__(self):
+        self.printed = []
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        rows = 0
+        for row in batch.select(F.to_json(F.struct("*"))).toLocalIterator():
+            print(row[0])
+            rows += 1
+        self.printed.append((batch_id, rows))
+
+
 def stream_enrich(messages: DataFrame, lexicon: Lexicon, checkpoint: str, sink: str = "console",
-                  path: str = None, trigger="5 seconds"):
-    """Enrich every message and print it untruncated (or append it to files) in Append mode."""
+                  path: str = None, trigger="5 seconds", printer: ConsolePrinter = None):
+    """Enrich every message and print it untruncated (or append it to files) in Append mode.
+
+    Bound a batch at the source, by files or offsets per trigger.
+    """
     rows = enrich_posts(messages, lexicon)
     writer = rows.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
     if sink == "console":
-        writer = writer.format("console").option("truncate", "false").option("numRows", 1_000_000)
+        writer = writer.foreachBatch(printer or ConsolePrinter())
     else:
         writer = writer.format(sink).option("path", path)
     return _trigger(writer, trigger).start()

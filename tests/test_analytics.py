@@ -84,7 +84,7 @@ def test_user_sessions_across_slices(spark):
     rows += [("u", base + dt.timedelta(minutes=65))]
     df = spark.createDataFrame(rows, "username string, timestamp timestamp")
     got = sorted((r.username, r.session_start, r.n)
-                 for r in authors.user_sessions(df, slice_seconds=3600).collect())
+                 for r in authors.user_sessions(df).collect())
     m = [base + dt.timedelta(minutes=x) for x in offsets]
     # 229 -> 259 is exactly 30 minutes, so 259 starts a new session.
     assert got == [("u", m[0], 7), ("u", m[6], 2), ("u", m[8], 1), ("u", m[9], 1), ("v", base, 1)]
@@ -258,7 +258,8 @@ def test_viewport_cells_match_direct_test(spark, sf001):
     assert direct.exceptAll(cells).count() == 0 and cells.exceptAll(direct).count() == 0
 
 
-def test_saved_search_substring_join_matches_inline(spark, sf001):
+def test_saved_searches_match_every_pair_tested(spark, sf001):
+    from postlens.functions.text import tokens
     from postlens.operators.search import saved_searches
     from postlens.sources.tables import read_table
 
@@ -272,7 +273,13 @@ def test_saved_search_substring_join_matches_inline(spark, sf001):
         "request_id long, keywords string, match_mode string")
     requests = read_table(spark, sf001, "search_requests").select(
         "request_id", "keywords", "match_mode").unionByName(extra)
-    inline = saved_searches(docs, requests)
-    joined = saved_searches(docs, requests, max_substring_terms=0)
-    assert inline.count() > 0
-    assert inline.exceptAll(joined).count() == 0 and joined.exceptAll(inline).count() == 0
+    texts = docs.select("id", F.lower("text").alias("low"), tokens(F.col("text")).alias("t")).collect()
+    expected = set()
+    for r in requests.select("request_id", tokens(F.col("keywords")).alias("kw"),
+                             F.lower(F.trim("match_mode")).alias("mode")).collect():
+        for d in texts if r.kw else ():
+            held = [k in (d.low or "") if r.mode == "substring" else k in (d.t or []) for k in r.kw]
+            if {"all": all, "any": any, None: any, "substring": any}.get(r.mode, lambda h: False)(held):
+                expected.add((r.request_id, d.id))
+    got = [tuple(r) for r in saved_searches(docs, requests).collect()]
+    assert len(got) == len(set(got)) and set(got) == expected and expected

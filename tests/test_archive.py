@@ -213,3 +213,20 @@ def test_ingest_of_an_archive_without_valid_lines(spark, tmp_path):
     report = archives.ingest_archive(lines, str(tmp_path / "out"))
     assert (report["lines"], report["valid"]) == (2, 0)
     assert archives.accepted_records(spark, report).count() == 0
+
+
+def test_only_whole_standard_json_objects_pass(spark):
+    """Made-up lines: damaged or non-standard JSON around one valid record."""
+    good = json.dumps({
+        "created_at": "x", "id": 1, "id_str": "1", "text": "t", "truncated": False, "source": "s",
+        "entities": {"hashtags": [], "urls": [], "user_mentions": [], "symbols": []},
+        "user": {"id": 1, "id_str": "1", "name": "n", "screen_name": "s"}})
+    repeated = good.replace('"name"', '"name": null, "extra": 1, "extra": 2, "name"')
+    cases = [(good, None), (good + " \n", None), (repeated, None), (good + "]", "malformed"),
+             (good + "] junk", "malformed"), (good + "," + good, "malformed"), ("null", "malformed"),
+             (good.replace('"', "'"), "malformed"), (good.replace('"id": 1,', '"id": NaN,'), "malformed"),
+             ("", "malformed"), (None, "malformed"), ("[]", "malformed"), ("5", "malformed")]
+    lines = spark.createDataFrame([("f", i, c[0]) for i, c in enumerate(cases)],
+                                  "file_name string, line_no long, line string")
+    got = {r.line_no: r.reason for r in archive.validate_lines(lines).collect()}
+    assert got == {i: c[1] for i, c in enumerate(cases)}

@@ -20,10 +20,9 @@ def test_enrichment_has_no_shuffle_and_no_python(spark, sf001):
     assert "EvalPython" not in plan and "PythonUDF" not in plan
 
 
-def test_only_under_split_scans_are_spread(spark, sf001):
-    plan = plan_text(posts.enrich_posts(spark, sf001))
-    exchanges = [line for line in plan.splitlines() if "Exchange" in line]
-    assert all("RoundRobinPartitioning" in line for line in exchanges)
+def test_sessions_scan_the_topic_once_and_top_tags_need_no_python(spark, sf001):
+    assert plan_text(posts.user_sessions(spark, sf001)).count("FileScan") == 1
+    assert "Python" not in plan_text(posts.approx_top_hashtags(spark, sf001))
 
 
 def test_messages_are_parsed_once(spark, sf001):

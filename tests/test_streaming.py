@@ -161,7 +161,7 @@ def test_skip_policy_keeps_going(spark):
     out = scratch(spark, "skip")
     q = _run_policy(spark, folder, out, "skip", FailingOnce)
     q.awaitTermination()
-    assert read_store(spark, f"{out}/store").where("batch_id != 1").count() == 50
+    assert read_store(spark, f"{out}/store").count() == 50
     log = {r.batch_id: r.status for r in batch_counts(spark, f"{out}/store").collect()}
     assert log == {0: "stored", 1: "failed", 2: "stored"}
 
@@ -272,3 +272,35 @@ def test_live_sessions_merge_across_batches(spark):
                    ("user_1", at(10, 30), at(11, 0), 1)]
     batch = user_sessions(storable_posts(read_topic(spark, folder), LEXICON))
     assert sorted(tuple(r) for r in batch.collect()) == got
+
+
+def test_a_topic_with_nothing_storable_gives_empty_results(spark):
+    folder = scratch(spark, "unstorable")
+    row = message(0, 0, 1, day(1))
+    write_topic_files(spark, folder, [[(row[0], bytearray(b"{}"), *row[2:])]])
+    out = scratch(spark, "unstorable-out")
+    jobs.feed_to_store(topic_stream(spark, folder), LEXICON, f"{out}/store", f"{out}/ck",
+                       trigger="available_now").awaitTermination()
+    stored = read_store(spark, f"{out}/store")
+    assert stored.count() == 0 and "sentiment" in stored.columns
+    jobs.live_trend(storable_posts(topic_stream(spark, folder), LEXICON), f"{out}/live",
+                    f"{out}/live-ck").awaitTermination()
+    assert jobs.current_view(spark, f"{out}/live", ["bucket"]).count() == 0
+
+
+def test_console_prints_every_row_whole(spark, capsys):
+    folder = small_topic(spark)
+    printer = jobs.ConsolePrinter()
+    jobs.stream_enrich(topic_stream(spark, folder), LEXICON, scratch(spark, "console"),
+                       trigger="available_now", printer=printer).awaitTermination()
+    assert sorted(printer.printed) == [(0, 25), (1, 25), (2, 25)]
+
+
+def test_feed_writes_documents(spark):
+    folder, out = small_topic(spark), scratch(spark, "documents")
+    jobs.feed_to_store(topic_stream(spark, folder), LEXICON, f"{out}/store", f"{out}/ck",
+                       trigger="available_now",
+                       writer=jobs.document_writer(f"{out}/docs", "json")).awaitTermination()
+    documents = spark.read.json(f"{out}/docs")
+    assert documents.count() == 75 and {"id", "created_at", "sentiment"} <= set(documents.columns)
+    assert {r.rows for r in batch_counts(spark, f"{out}/store").collect()} == {25}
