@@ -1,15 +1,15 @@
 """Log-probabilities of texts: prediction by partial matching over bytes, and a word baseline.
 
-The byte model is a trie of contexts of up to four bytes, each with the counts of the bytes that
-followed it in all training texts. A byte is coded in the longest known context. One that never
+The byte model has all contexts of up to four bytes that occur in the training texts, each with the
+counts of the bytes that followed it. A byte is coded in the longest known context. One that never
 followed there is reached by an escape, whose probability is estimated from the number of different
-followers; the shorter context then leaves out the bytes that the longer one would have coded. The
-trie keeps the most frequent contexts, so that it can go to every task however large the corpus is;
-in place of a rarer context its longest kept ending is used.
+followers; the shorter context then leaves out the bytes that the longer one would have coded.
 
-The baseline counts words over the whole corpus, which has no such bound. Counts therefore meet the
-texts in a join. Texts are read in blocks: a block sends each of its different words once, with the
-texts it occurs in, and gets back its count.
+The baseline counts words over the whole corpus. Neither model has a bound on its size, so both meet
+the texts in a join. Texts are read in blocks: a block sends each of its different words once, with
+the texts it occurs in, and gets back its count. In the same way it gets the log-probability of
+each different byte after four others. The most frequent of these go to every task beforehand, which
+changes no result and spares most of the traffic.
 
 Defined results for odd rows: a null or empty text has one token, its end, and byte
 log-probability 0; a null id counts as empty text when rows are held out; repeated rows are each
@@ -17,6 +17,7 @@ scored.
 """
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,11 +29,10 @@ from pyspark.sql import functions as F
 
 from postlens.llm.toxicity import held_out
 
-WORD, GRAM = 0, 1
+WORD, GRAM, TEXTS = range(3)
 END = xxhash.xxh64_intdigest(b"") - (1 << 63)  # no word is empty
 BLOCK_ROWS, BYTE_ROWS = 5_000, 500
 ORDER = 4
-LANE = 512
 
 
 class Words:
@@ -58,6 +58,7 @@ class Bytes:
         _, ends, data = pa.array(["\0" * ORDER + t for t in rows], pa.large_string()).buffers()
         self.ends = np.frombuffer(ends, np.int64)[:len(rows) + 1]
         self.data = np.frombuffer(data, np.uint8)
+        self.text = np.repeat(np.arange(len(rows)), np.diff(self.ends) - ORDER)
 
     def grams(self) -> pa.Array:
         """Each byte of the texts with the ORDER bytes before it, as one number."""
@@ -69,25 +70,6 @@ class Bytes:
             ours[self.ends[1:-1] - ORDER + k] = False
         return pa.array(gram[ours])
 
-    def log_probability(self, step: np.ndarray, cost: np.ndarray) -> np.ndarray:
-        """Per text, by the trie's next context and log-probability per context and byte.
-
-        A context never reaches back further than ORDER bytes, so the texts are read in many
-        lanes at once, each starting that much earlier.
-        """
-        n = len(self.data)
-        lanes = np.arange(0, n, LANE)
-        padded = np.concatenate([np.zeros(ORDER, np.uint8), self.data, np.zeros(LANE, np.uint8)])
-        context = np.zeros(len(lanes), np.int64)
-        found = np.zeros((LANE, len(lanes)), np.float32)
-        for k in range(LANE + ORDER):
-            at = context << 8 | padded[lanes + k]
-            if k >= ORDER:
-                found[k - ORDER] = cost[at]
-            context = step[at].astype(np.int64)
-        sums = np.concatenate([[0.0], np.cumsum(found.T.reshape(-1)[:n], dtype=np.float64)])
-        return sums[self.ends[1:]] - sums[self.ends[:-1] + ORDER]
-
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
     for batch in batches:
@@ -103,132 +85,196 @@ def _bytes(rows: list[str]) -> Iterator[Bytes]:
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of words and of bytes after their contexts, once per block."""
-    for _, rows in _blocks(batches):
-        words = Words(rows)
-        parts = [pc.value_counts(part.grams()) for part in _bytes(rows)]
-        grams = pa.Table.from_batches([pa.RecordBatch.from_struct_array(p) for p in parts])
-        grams = grams.group_by("values").aggregate([("counts", "sum")])
-        keys = [pa.array(words.keys), pa.array([END]), *grams["values"].chunks]
-        n = [pa.array(np.bincount(words.word, minlength=len(words.keys))), pa.array([len(rows)]),
-             *grams["counts_sum"].chunks]
+    """Counts of words and of bytes after their contexts, once per block.
+
+    Held-out texts teach nothing: their bytes are listed with a count of 0, their words not at all.
+    """
+    for part, rows in _blocks(batches):
+        out = part.column("held_out").to_pylist()
+        learned = [t for t, o in zip(rows, out, strict=True) if not o]
+        others = [t for t, o in zip(rows, out, strict=True) if o]
+        words = Words(learned)
+        found = [(pc.value_counts(b.grams()), weight) for weight, texts in ((1, learned), (0, others))
+                 for b in _bytes(texts)]
+        grams = pa.table({
+            "key": pa.chunked_array([f.field("values") for f, _ in found]),
+            "n": pa.chunked_array([pc.multiply(f.field("counts"), weight) for f, weight in found]),
+        }).group_by("key").aggregate([("n", "sum")])
+        keys = [pa.array(words.keys), pa.array([END]), *grams["key"].chunks]
+        n = [pa.array(np.bincount(words.word, minlength=len(words.keys))), pa.array([len(learned)]),
+             *grams["n_sum"].chunks]
         kind = np.repeat(np.array([WORD, GRAM], np.int32), [len(words.keys) + 1, len(grams)])
         yield pa.RecordBatch.from_arrays([pa.array(kind), pa.concat_arrays(keys),
                                           pa.concat_arrays(n)], ["kind", "key", "n"])
 
 
-def trie_followers(grams: DataFrame, contexts: int) -> DataFrame:
-    """(width, context, byte, n) for the most frequent contexts of 0 to ORDER bytes.
-
-    ``grams`` has ``key`` (a byte after ORDER others, as one number) and its count ``n``. Shorter
-    contexts come first among equally frequent ones, so every ending of a kept context is kept.
-    """
-    widths = F.explode(F.array(*[F.struct(
-        F.lit(w).alias("width"),
-        F.shiftright("key", 8).bitwiseAND((1 << 8 * w) - 1).alias("context"))
-        for w in range(ORDER + 1)]))
-    followers = (grams.select(widths.alias("c"), F.col("key").bitwiseAND(255).alias("byte"), "n")
-                 .groupBy("c.width", "c.context", "byte").agg(F.sum("n").alias("n")))
-    kept = (followers.groupBy("width", "context").agg(F.sum("n").alias("total"))
-            .orderBy(F.desc("total"), "width", "context").limit(contexts)
-            .select("width", "context"))
-    return followers.join(F.broadcast(kept), ["width", "context"])
-
-
-def ppm_tables(width: np.ndarray, context: np.ndarray, byte: np.ndarray,
-               n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Next context and log10 P, indexed by context number and byte as one number.
-
-    Context 0 is the empty one.
+def _find(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The values of the wanted keys, 0 for unknown ones; ``keys`` are sorted."""
+    if not len(keys):
+        return np.zeros(len(wanted))
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return np.where(keys[at] == wanted, values[at], 0)
+
+
+class Followers:
+    """Counts ``n`` of bytes after contexts of one width; a key is a context and a byte."""
+
+    def __init__(self, key: np.ndarray, n: np.ndarray, width: int):
+        self.mask = (1 << 8 * (width + 1)) - 1
+        self.key, which = np.unique(key & self.mask, return_inverse=True)
+        self.n = np.bincount(which, n, len(self.key))
+        self.context, self.first = np.unique(self.key >> 8, return_index=True)
+        self.total = self.sums(self.n)
+        self.kinds = np.diff(self.first, append=len(self.key))
+        self.taken = np.zeros(len(self.context))
+
+    def sums(self, values: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(values, self.first) if len(values) else np.zeros(0)
+
+
+def follower_levels(key: np.ndarray, n: np.ndarray, longest: int, shortest: int = 0,
+                    shorter: tuple[Followers, ...] = ()) -> tuple[Followers, ...]:
+    """Followers of contexts of all widths, longest first; ``shorter`` has those below shortest."""
+    key, n = key[n > 0], n[n > 0]
+    levels = (*(Followers(key, n, w) for w in range(longest, shortest - 1, -1)), *shorter)
+    for level, below in pairwise(levels):
+        # what the followers of a context count in the next shorter one, which leaves them out
+        level.taken = level.sums(_find(below.key, below.n, level.key & below.mask))
+    return levels
+
+
+def log_probability(levels: tuple[Followers, ...], key: np.ndarray) -> np.ndarray:
+    """log10 P of the last byte of each key after the ORDER bytes before it."""
+    found, coded = np.zeros(len(key)), np.zeros(len(key), bool)
+    kinds, taken = np.zeros((2, len(key)))
+    for level in levels:
+        context = (key & level.mask) >> 8
+        n = _find(level.key, level.n, key & level.mask)
+        total = np.maximum(_find(level.context, level.total, context) - taken, 1)
+        new = _find(level.context, level.kinds, context) - kinds
+        here = ~coded & (n > 0)
+        found[here] += np.log10((n[here] - 0.5) / total[here])
+        coded |= here
+        # the escape takes half a count from each follower
+        escape = ~coded & (new > 0)
+        found[escape] += np.log10(new[escape] / (2 * total[escape]))
+        kinds += new
+        taken = _find(level.context, level.taken, context)
+    # UTF-8 never uses some bytes, so there is always one that is new everywhere
+    found[~coded] -= np.log10(256 - kinds[~coded])
+    return found
+
+
+def gram_costs(grams: DataFrame) -> DataFrame:
+    """(key, n, cost): log10 P of each of ``grams`` (key, n), learned from their counts.
+
+    Strings that share the three bytes before the last one, at most 65,536, meet in one task.
+    Contexts of up to two bytes go to every task: their number depends on the alphabet only.
     """
-    known = {(0, 0): 0}
-    pairs = list(zip(width.tolist(), context.tolist(), strict=True))
-    ending = lambda w, c: (w - 1, c & (1 << 8 * (w - 1)) - 1)
-    for w, c in sorted(set(pairs)):
-        # a context is reached from the one without its last byte
-        if w and (w - 1, c >> 8) in known and ending(w, c) in known:
-            known[w, c] = len(known)
-    shorter = np.array([known[ending(w, c)] if w else 0 for w, c in known], np.int64)
-    step = np.zeros((len(known), 256), np.int32)
-    for level in range(1, ORDER + 1):
-        nodes = [(k, c) for (w, c), k in known.items() if w == level]
-        for k, c in nodes:
-            step[known[level - 1, c >> 8], c & 255] = k
-        for k, _ in nodes:  # what does not lead on from here leads on from the shorter context
-            step[k] = step[shorter[k]]
-
-    number = np.array([known.get(x, -1) for x in pairs], np.int64)
-    kept = number >= 0
-    counts = np.zeros((len(known), 256), np.float32)
-    counts[number[kept], byte[kept]] = n[kept]
-    cost = np.empty((len(known), 256), np.float32)
-    for first in range(0, len(known), 2048):
-        at = np.arange(first, min(first + 2048, len(known)))
-        p, left = np.zeros((len(at), 256)), np.ones((len(at), 1))
-        excluded = np.zeros((len(at), 256), bool)
-        for _ in range(ORDER + 1):
-            own = np.where(excluded, 0, counts[at])
-            total, kinds = own.sum(1, keepdims=True), (own > 0).sum(1, keepdims=True)
-            excluded |= own > 0
-            escape = np.where(excluded.all(1, keepdims=True) & (kinds > 0), 0,
-                              np.where(kinds > 0, kinds / np.maximum(2 * total, 1), 1))
-            # the escape takes half a count from each follower
-            share = np.where(escape > 0, own - 0.5 * (own > 0), own)
-            p += left * share / np.maximum(total, 1)
-            left = left * escape
-            at = shorter[at]
-        new = ~excluded
-        p += left * new / np.maximum(new.sum(1, keepdims=True), 1)
-        cost[first:first + len(at)] = np.log10(np.maximum(p, 1e-30))
-    return step.reshape(-1), cost.reshape(-1)
-
-
-def _requests(tables):
-    """Per block one row with its texts' own figures, and one per different word."""
+    low = (grams.where("n > 0").groupBy(F.col("key").bitwiseAND((1 << 24) - 1).alias("key"))
+           .agg(F.sum("n").alias("n")).toPandas())
+    shared = grams.sparkSession.sparkContext.broadcast(
+        (low["key"].to_numpy(np.int64), low["n"].to_numpy(np.int64)))
+
+    def cost(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        short = follower_levels(*shared.value, ORDER - 2)
+
+        def scored(key: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+            levels = follower_levels(key, n, ORDER, ORDER - 1, short)
+            return pa.RecordBatch.from_arrays(
+                [pa.array(key), pa.array(n), pa.array(log_probability(levels, key))],
+                ["key", "n", "cost"])
+
+        rest = np.zeros((2, 0), np.int64)
+        for batch in batches:
+            rest = np.hstack([rest, [batch.column(c).to_numpy() for c in ("key", "n")]])
+            group = rest[0] >> 8 & (1 << 24) - 1
+            if len(group) and (whole := np.searchsorted(group, group[-1])):
+                yield scored(*rest[:, :whole])
+                rest = rest[:, whole:]
+        yield scored(*rest)
+
+    group = F.shiftright("key", 8).bitwiseAND((1 << 24) - 1)
+    return (grams.select("key", "n", group.alias("group")).repartition("group")
+            .sortWithinPartitions("group").select("key", "n")
+            .mapInArrow(cost, "key long, n long, cost double"))
+
+
+def _least_count(costs: DataFrame, rows: int) -> int:
+    """A count that at most ``rows`` of ``costs`` reach."""
+    step = F.floor(4 * F.log2(F.col("n") + 1)).alias("step")
+    least = None
+    for r in sorted(costs.groupBy(step).agg(F.count(F.lit(1)).alias("rows"), F.min("n").alias("n"))
+                    .collect(), reverse=True):
+        rows -= r["rows"]
+        if rows < 0:
+            break
+        least = r["n"]
+    return (1 << 62) if least is None else least
+
+
+def _requests(frequent):
+    """Per block one row with its texts' own figures, and one per different word or byte string."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 33
+        keys, costs = frequent.value
         for part, rows in _blocks(batches):
             block, size = Words(rows), len(rows)
-            score = np.concatenate([b.log_probability(*tables.value) for b in _bytes(rows)])
+            score, rare = [], [np.zeros((2, 0), np.int64)]
+            for i, some in enumerate(_bytes(rows)):
+                coded = some.grams().dictionary_encode()
+                gram = coded.dictionary.to_numpy()
+                which = coded.indices.to_numpy()
+                cost = _find(keys, costs, gram)  # never 0 for a known one
+                score.append(np.bincount(some.text, cost[which], some.ends.size - 1))
+                left = np.flatnonzero((cost == 0)[which])
+                rare.append(np.stack([gram[which[left]], some.text[left] + i * BYTE_ROWS]))
+            gram, text = np.hstack(rare)
+            gram, which = np.unique(gram, return_inverse=True)
             tokens = np.bincount(block.text, minlength=size) + 1
             texts = pa.StructArray.from_arrays(
                 [part.column("doc_id"), part.column("held_out"), pa.array(tokens.astype(np.int64)),
-                 pa.array(score)], ["doc_id", "held_out", "n_tokens", "score"])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([number]), pa.array([None], pa.int64()), pa.array([None], pa.binary()),
-                 pa.ListArray.from_arrays(pa.array([0, size], pa.int32()), texts)],
-                ["block", "key", "places", "texts"])
-            # a place is a text's number in the block and how often it has the word
-            place, times = np.unique(block.word.astype(np.int64) * size + block.text,
-                                     return_counts=True)
-            ends = np.searchsorted(place, np.arange(len(block.keys) + 1) * size) * 8
-            packed = np.column_stack([place % size, times]).astype("<u4")
-            words = len(block.keys)
+                 pa.array(np.concatenate(score))], ["doc_id", "held_out", "n_tokens", "score"])
+            names = ["block", "kind", "key", "places", "texts"]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(words, number)), pa.array(block.keys),
-                 pa.Array.from_buffers(pa.binary(), words, [
-                     None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(packed)]),
-                 pa.nulls(words, pa.list_(texts.type))], ["block", "key", "places", "texts"])
+                [pa.array([number]), pa.array([TEXTS], pa.int32()), pa.array([number]),
+                 pa.array([None], pa.binary()),
+                 pa.ListArray.from_arrays(pa.array([0, size], pa.int32()), texts)], names)
+            for kind, asked, code, at in ((WORD, block.keys, block.word, block.text),
+                                          (GRAM, gram, which, text)):
+                # a place is a text's number in the block and how often it has the word
+                place, times = np.unique(code.astype(np.int64) * size + at, return_counts=True)
+                ends = np.searchsorted(place, np.arange(len(asked) + 1) * size) * 8
+                packed = np.column_stack([place % size, times]).astype("<u4")
+                n = len(asked)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(n, number)), pa.array(np.full(n, kind, np.int32)),
+                     pa.array(asked), pa.Array.from_buffers(pa.binary(), n, [
+                         None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(packed)]),
+                     pa.nulls(n, pa.list_(texts.type))], names)
             number += 1
 
     return send
 
 
-def score_texts(docs: DataFrame, training: DataFrame, contexts: int = 1 << 15) -> DataFrame:
-    """Scores of ``docs`` (doc_id, held_out, text) by models of all texts of ``training``.
+def score_texts(docs: DataFrame, frequent: int = 1 << 18) -> DataFrame:
+    """Scores of ``docs`` (doc_id, held_out, text) by models of all texts that are not held out.
 
     Columns: doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score. Words are known
-    by 64-bit hashes. ``contexts`` bounds the byte model: 2 KB each.
+    by 64-bit hashes. ``frequent`` bounds how many byte strings' log-probabilities go to every task,
+    16 bytes each; the others are joined.
     """
-    context = docs.sparkSession.sparkContext
-    counts = (training.select("text").mapInArrow(_count, "kind int, key long, n long")
+    counts = (docs.select("held_out", "text").mapInArrow(_count, "kind int, key long, n long")
               .groupBy("kind", "key").agg(F.sum("n").alias("n")).checkpoint())
     words = counts.where(F.col("kind") == WORD).select("key", "n")
-    trie = trie_followers(counts.where(F.col("kind") == GRAM), contexts).toPandas()
-    tables = context.broadcast(ppm_tables(*(trie[c].to_numpy(np.int64)
-                                            for c in ("width", "context", "byte", "n"))))
-    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
+    costs = gram_costs(counts.where(F.col("kind") == GRAM).select("key", "n")).checkpoint()
+    least = _least_count(costs, frequent)
+    top = costs.where(F.col("n") >= least).select("key", "cost").orderBy("key").toPandas()
+    shared = docs.sparkSession.sparkContext.broadcast(
+        (top["key"].to_numpy(np.int64), top["cost"].to_numpy(np.float64)))
+    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)),
+                                F.coalesce(F.sum((F.col("n") > 0).cast("int")), F.lit(0))).first()
     texts = words.where(F.col("key") == END).first()
     n_ends = texts["n"] if texts else 0
     norm = np.log10(total + 0.5 * (distinct + 1))
@@ -237,23 +283,28 @@ def score_texts(docs: DataFrame, training: DataFrame, contexts: int = 1 << 15) -
         own = pc.is_valid(rows.column("texts"))
         texts = rows.filter(own).column("texts").combine_chunks().flatten()
         rows = rows.filter(pc.invert(own))
-        n = pc.fill_null(rows.column("n"), 0).to_numpy()
         places = np.frombuffer(b"".join(rows.column("places").to_pylist()), "<u4").reshape(-1, 2)
         width = pc.binary_length(rows.column("places")).to_numpy() // 8
-        n = np.repeat(n, width)
-        add = lambda weight: np.bincount(places[:, 0], weight, minlength=len(texts))
-        base = add(places[:, 1] * (np.log10(n + 0.5) - norm)) + np.log10(n_ends + 0.5) - norm
-        known = add(places[:, 1] * (n > 0)) + (n_ends > 0)
+        value = np.repeat(pc.fill_null(rows.column("value"), 0).to_numpy(), width)
+        word = np.repeat(rows.column("kind").to_numpy() == WORD, width)
+        add = lambda kind, weight: np.bincount(places[kind, 0], weight, minlength=len(texts))
+        n, times = value[word], places[word, 1]
+        base = add(word, times * (np.log10(n + 0.5) - norm)) + np.log10(n_ends + 0.5) - norm
+        known = add(word, times * (n > 0)) + (n_ends > 0)
         field = texts.field
+        score = field("score").to_numpy() + add(~word, places[~word, 1] * value[~word])
         return pa.table({
             "doc_id": field("doc_id"), "held_out": field("held_out"), "n_tokens": field("n_tokens"),
             "n_known": known.astype(np.int64), "train_tokens": np.full(len(texts), total, np.int64),
-            "base_score": base, "score": field("score")})
+            "base_score": base, "score": score})
 
     asked = docs.select(F.col("doc_id").cast("long"), "held_out", "text").mapInArrow(
-        _requests(tables), "block long, key long, places binary, "
+        _requests(shared), "block long, kind int, key long, places binary, "
         "texts array<struct<doc_id:long,held_out:boolean,n_tokens:long,score:double>>")
-    return (asked.join(words, "key", "left").select("block", "n", "places", "texts")
+    values = (words.select(F.lit(WORD).alias("kind"), "key", F.col("n").cast("double").alias("value"))
+              .union(costs.where(F.col("n") < least).select(F.lit(GRAM), "key", "cost")))
+    return (asked.join(values, ["kind", "key"], "left")
+            .select("block", "kind", "value", "places", "texts")
             .groupBy("block").applyInArrow(answer, "doc_id long, held_out boolean, n_tokens long, "
                                            "n_known long, train_tokens long, base_score double, "
                                            "score double"))
@@ -261,5 +312,4 @@ def score_texts(docs: DataFrame, training: DataFrame, contexts: int = 1 << 15) -
 
 def score_documents(docs: DataFrame) -> DataFrame:
     """Scores of all ``docs`` (doc_id, text), learned from those outside the held-out fifth."""
-    marked = docs.select("doc_id", held_out(F.col("doc_id"), 5).alias("held_out"), "text")
-    return score_texts(marked, marked.where(~F.col("held_out")))
+    return score_texts(docs.select("doc_id", held_out(F.col("doc_id"), 5).alias("held_out"), "text"))
