@@ -1,13 +1,16 @@
 """The training-data operators applied to a folder of tables, one job each.
 
 Every job takes ``(spark, folder)`` and reads whole tables: ``documents`` (doc_id, text, lang,
-source, n_chars), ``labels`` (doc_id, quality, toxic), ``benchmark`` (item_id, text).
+source, n_chars), ``labels`` (doc_id, quality, toxic), ``benchmark`` (item_id, text),
+``embeddings`` (vec_id, embedding).
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.llm import (
+    byte_pairs,
+    clusters,
     decontaminate,
     packing,
     personal,
@@ -17,6 +20,7 @@ from postlens.llm import (
     simhash,
     token_matrix,
     toxicity,
+    whitening,
 )
 from postlens.sources.tables import read_table
 
@@ -68,3 +72,24 @@ def text_log_probability(spark: SparkSession, root: str) -> DataFrame:
 def repeated_substrings(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document without substrings that occur twice in the corpus."""
     return repeats.remove_repeats(read_table(spark, root, "documents"))
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Eight clusters of the embeddings after ten rounds of exact k-means."""
+    return clusters.cluster_vectors(read_table(spark, root, "embeddings"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding along the 16 directions of largest variance, each scaled to variance one."""
+    return whitening.whiten_vectors(read_table(spark, root, "embeddings"))
+
+
+def byte_pair_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Number and digest of every document's token ids, and the digest of what they decode to."""
+    ids = F.col("ids")
+    coded = read_table(spark, root, "documents").select(
+        "doc_id", byte_pairs.token_ids(F.col("text")).alias("ids"))
+    return coded.select(
+        "doc_id", F.size(ids).cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(ids.cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(byte_pairs.token_bytes(ids), 256).alias("decoded_sha256"))
