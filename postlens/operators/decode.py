@@ -11,6 +11,8 @@ would otherwise push such a filter below the projection and parse each
 message a second time to evaluate it.
 """
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,21 +24,26 @@ from postlens.schemas import MESSAGE_VIEW
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def parse_marked(text: Column, schema: T.StructType) -> Column:
+def new_marker() -> str:
+    """A marker's field name, drawn anew for each plan so that no message can hold it."""
+    return f"_end_{uuid.uuid4().hex}"
+
+
+def parse_marked(text: Column, schema: T.StructType, marker: str) -> Column:
     """Parse text as the first member of a JSON array that a marker member closes.
 
     The parser stops at the end of the array. Text that closes the array early, or holds several
     values, therefore moves or hides the marker, which :func:`is_whole_object` sees.
     """
-    marked = T.StructType([*schema.fields, T.StructField("_end", T.BooleanType())])
-    return F.from_json(F.concat(F.lit("["), text, F.lit(',{"_end":true}]')), T.ArrayType(marked),
-                       STRICT)
+    marked = T.StructType([*schema.fields, T.StructField(marker, T.BooleanType())])
+    closed = F.concat(F.lit("["), text, F.lit(f',{{"{marker}":true}}]'))
+    return F.from_json(closed, T.ArrayType(marked), STRICT)
 
 
-def is_whole_object(parsed: Column) -> Column:
+def is_whole_object(parsed: Column, marker: str) -> Column:
     """Whether the text behind :func:`parse_marked` was exactly one JSON object."""
     return ((F.size(parsed) == 2) & F.get(parsed, 0).isNotNull()
-            & F.coalesce(F.get(parsed, 1)["_end"], F.lit(False)))
+            & F.coalesce(F.get(parsed, 1)[marker], F.lit(False)))
 
 
 def decode_frame(messages: DataFrame, keep=("partition", "offset"),
@@ -45,12 +52,13 @@ def decode_frame(messages: DataFrame, keep=("partition", "offset"),
 
     Exactly one row per message: an undecodable message gives null fields.
     """
-    parsed = parse_marked(F.col(value_col).cast("string"), MESSAGE_VIEW)
+    marker = new_marker()
+    parsed = parse_marked(F.col(value_col).cast("string"), MESSAGE_VIEW, marker)
     # The parse gets its own projection so that the test below
     # reads the parsed column instead of repeating the parse.
     staged = messages.select(*[F.col(c) for c in keep], parsed.alias("_records"))
-    one = F.when(is_whole_object(F.col("_records")), F.slice("_records", 1, 1))
-    return staged.select(*[F.col(c) for c in keep], F.inline_outer(one)).drop("_end")
+    one = F.when(is_whole_object(F.col("_records"), marker), F.slice("_records", 1, 1))
+    return staged.select(*[F.col(c) for c in keep], F.inline_outer(one)).drop(marker)
 
 
 def decode_messages(messages: DataFrame, keep=("partition", "offset")) -> DataFrame:

@@ -36,15 +36,25 @@ def clock_column(clock=None) -> Column:
 
 
 def enrich_decoded(decoded: DataFrame, lexicon: Lexicon, keep=("partition", "offset"),
-                   clock=None, label: Column = None) -> DataFrame:
-    """Enriched columns from a frame with the decoded post view's fields."""
-    cleaned = clean_text(F.col("text"))
+                   clock=None, label: Column = None, once=()) -> DataFrame:
+    """Enriched columns from a frame with the decoded post view's fields.
+
+    Columns named in ``once`` (``text``, ``timestamp``) are computed in a step of their own. Name
+    those that later filters read: the optimiser moves filters below a projection together with the
+    expressions they need, which would clean a text or parse a time again for every mention.
+    """
+    derived = {"text": clean_text(F.col("text")), "timestamp": parse_event_time(F.col("created_at"))}
+    if once:
+        step = F.array(F.struct(*[derived[c].alias(f"_{c}") for c in once]))
+        decoded = decoded.select("*", F.inline(step))
+        derived |= {c: F.col(f"_{c}") for c in once}
+    cleaned = derived["text"]
     sentiment = classify(cleaned, lexicon) if label is None else label
     return decoded.select(
         *[F.col(c) for c in keep],
         F.col("id_str").alias("id"),
         cleaned.alias("text"),
-        parse_event_time(F.col("created_at")).alias("timestamp"),
+        derived["timestamp"].alias("timestamp"),
         geo_point(F.col("coordinates.coordinates")).alias("location"),
         extract_hashtags(F.col("entities.hashtags")).alias("hashtags"),
         F.col("user.screen_name").alias("username"),
@@ -72,7 +82,7 @@ def storable(posts: DataFrame) -> DataFrame:
 
 
 def storable_posts(messages: DataFrame, lexicon: Lexicon, keep=("partition", "offset"),
-                   clock=None, value_col: str = "value") -> DataFrame:
+                   clock=None, value_col: str = "value", once=()) -> DataFrame:
     """``storable(enrich_posts(...))``, with the test on the decoded fields.
 
     Cleaning keeps a text's nullness, so testing the raw id and text is the
@@ -81,4 +91,4 @@ def storable_posts(messages: DataFrame, lexicon: Lexicon, keep=("partition", "of
     """
     decoded = decode_frame(messages, keep, value_col)
     decoded = decoded.where(F.col("id_str").isNotNull() & F.col("text").isNotNull())
-    return enrich_decoded(decoded, lexicon, keep, clock)
+    return enrich_decoded(decoded, lexicon, keep, clock, once=once)

@@ -83,3 +83,23 @@ def tag_pairs(posts: DataFrame) -> DataFrame:
 def hashtag_cooccurrence(posts: DataFrame) -> DataFrame:
     """(tag_a, tag_b, n): posts carrying both tags of each pair."""
     return tag_pairs(posts).groupBy("tag_a", "tag_b").agg(F.count(F.lit(1)).alias("n"))
+
+
+def hashtag_bursts(posts: DataFrame, k: int = 10, hours: int = 24) -> DataFrame:
+    """(bucket, rank, tag, n, n_before, rise): per hour, the tags that rise most above their average.
+
+    ``n`` is the hour's posts with the tag, ``n_before`` those of the ``hours`` before it, and
+    ``rise`` what ``n`` exceeds their hourly average by. Equal rises go by larger ``n``, then by tag.
+    Posts are counted per hour and tag first, so the windows see one row for each of these, however
+    common a tag is. Rises are compared as whole numbers.
+    """
+    hour = F.floor(F.unix_seconds("timestamp") / 3600)
+    counts = (tag_rows(posts.where(F.col("timestamp").isNotNull()), hour.alias("hour"))
+              .groupBy("hour", "tag").agg(F.count(F.lit(1)).alias("n")))
+    before = Window.partitionBy("tag").orderBy("hour").rangeBetween(-hours, -1)
+    rising = (counts.withColumn("n_before", F.coalesce(F.sum("n").over(before), F.lit(0)))
+              .withColumn("excess", F.col("n") * hours - F.col("n_before")).where("excess > 0"))
+    best = Window.partitionBy("hour").orderBy(F.desc("excess"), F.desc("n"), "tag")
+    return (rising.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+            .select(F.timestamp_seconds(F.col("hour") * 3600).alias("bucket"), "rank", "tag", "n",
+                    "n_before", (F.col("n") - F.col("n_before") / F.lit(float(hours))).alias("rise")))

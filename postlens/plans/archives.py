@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from postlens.operators import archive
 from postlens.operators.decode import decode_frame
 from postlens.settings import fresh_dir
-from postlens.sources.sinks import publish
 from postlens.sources.tables import read_table, read_topic
 
 log = logging.getLogger(__name__)
@@ -86,18 +85,6 @@ def archive_ingest(spark: SparkSession, root: str) -> DataFrame:
         F.col("user.location").alias("user_location"))
 
 
-def archive_to_topic(spark: SparkSession, root: str, topic: str = "social-posts") -> DataFrame:
-    """Replay the archive into a topic folder and return the published (key, value) pairs."""
-    lines = _lines(spark, root)
-    out = fresh_dir(spark, "archive-topic")
-    ingest = ingest_archive(lines, f"{out}/ingest")
-    records = accepted_records(spark, ingest)
-    messages = records.select(F.col("id_str").alias("key"),
-                              archive.record_json(records).alias("value"))
-    publish(messages, f"{out}/topic", topic=topic)
-    return spark.read.parquet(f"{out}/topic").where(F.col("topic") == topic).select("key", "value")
-
-
 def archive_topic_reconcile(spark: SparkSession, root: str) -> DataFrame:
     """(id, in_archive, in_topic): valid archive lines and topic messages per post id.
 

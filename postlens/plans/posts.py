@@ -17,7 +17,6 @@ from postlens.functions.sentiment import Lexicon, classify, label_score
 from postlens.functions.text import clean_text
 from postlens.functions.text import squeeze_whitespace as _squeeze
 from postlens.functions.text import strip_urls as _strip
-from postlens.functions.time import epoch_millis_text
 from postlens.functions.time import parse_event_time as _parse_time
 from postlens.functions.time import render_timestamp as _render
 from postlens.operators import authors, decode, delivery, enrich, hashtags, search, trends
@@ -36,9 +35,9 @@ def enriched(spark: SparkSession, root: str, keep=KEY, clock=None) -> DataFrame:
     return enrich.enrich_posts(read_topic(spark, root), lexicon(spark, root), keep, clock)
 
 
-def posts(spark: SparkSession, root: str, keep=KEY) -> DataFrame:
+def posts(spark: SparkSession, root: str, keep=KEY, once=(), clock=None) -> DataFrame:
     """Storable posts: enriched messages with an id and a text; replays kept."""
-    return enrich.storable_posts(read_topic(spark, root), lexicon(spark, root), keep)
+    return enrich.storable_posts(read_topic(spark, root), lexicon(spark, root), keep, clock, once=once)
 
 
 # Enrichment and its parts ---------------------------------------------------
@@ -92,8 +91,9 @@ def render_timestamp(spark: SparkSession, root: str) -> DataFrame:
         *KEY, _render(_parse_time(F.col("created_at"))).alias("timestamp_text"))
 
 
-def stamp_processed_at(spark: SparkSession, root: str) -> DataFrame:
-    return enriched(spark, root).select(*KEY, "processed_at")
+def stamp_processed_at(spark: SparkSession, root: str, clock=None) -> DataFrame:
+    """Each message's processing time: the job's start, or a fixed ``clock``."""
+    return enriched(spark, root, clock=clock).select(*KEY, "processed_at")
 
 
 def sentiment_classify(spark: SparkSession, root: str) -> DataFrame:
@@ -106,31 +106,32 @@ def storable_filter(spark: SparkSession, root: str) -> DataFrame:
     return posts(spark, root).select(*KEY, "id", "text", "timestamp", "username", "sentiment")
 
 
-def stamp_stored_at(spark: SparkSession, root: str) -> DataFrame:
-    return posts(spark, root).select(*KEY, epoch_millis_text(F.current_timestamp()).alias("created_at"))
+def stamp_stored_at(spark: SparkSession, root: str, clock=None) -> DataFrame:
+    """Each document's write time: the job's start, or a fixed ``clock``."""
+    return document_shape(spark, root, clock).select(*KEY, "created_at")
 
 
-def document_shape(spark: SparkSession, root: str) -> DataFrame:
-    return shape_documents(posts(spark, root), keep=KEY)
+def document_shape(spark: SparkSession, root: str, clock=None) -> DataFrame:
+    return shape_documents(posts(spark, root), keep=KEY, clock=clock)
 
 
 # Retrieval ---------------------------------------------------------------------
 
 def keyword_search(spark: SparkSession, root: str, keywords=("Flood", "road"),
                    mode: str = "any") -> DataFrame:
-    return (search.keyword_search(posts(spark, root), list(keywords), mode)
+    return (search.keyword_search(posts(spark, root, once=("text",)), list(keywords), mode)
             .select(*KEY, "id", "text", "timestamp", "sentiment"))
 
 
 def map_points(spark: SparkSession, root: str, west=-97.9, south=30.1, east=-97.6,
                north=30.4) -> DataFrame:
-    return (search.map_points(posts(spark, root), west, south, east, north)
+    return (search.map_points(posts(spark, root, once=("text",)), west, south, east, north)
             .select(*KEY, "id", "text", "timestamp", "sentiment", "longitude", "latitude"))
 
 
 def time_range(spark: SparkSession, root: str, start="2026-05-08T00:00:00",
                end="2026-05-10T00:00:00") -> DataFrame:
-    return (search.time_range(posts(spark, root), start, end)
+    return (search.time_range(posts(spark, root, once=("timestamp",)), start, end)
             .select(*KEY, "id", "timestamp", "sentiment"))
 
 
@@ -158,11 +159,13 @@ def sentiment_gauge_daily(spark: SparkSession, root: str) -> DataFrame:
 
 def keyword_sentiment_daily(spark: SparkSession, root: str, keyword: str = "flood") -> DataFrame:
     """How sentiment moves day by day in posts that mention a keyword."""
-    return trends.sentiment_trend(search.keyword_search(posts(spark, root), [keyword]), "day")
+    return trends.sentiment_trend(search.keyword_search(
+        posts(spark, root, once=("text", "timestamp")), [keyword]), "day")
 
 
 def keyword_trend_hourly(spark: SparkSession, root: str, keyword: str = "shelter") -> DataFrame:
-    return trends.trend(search.keyword_search(posts(spark, root), [keyword]), "hour")
+    return trends.trend(search.keyword_search(
+        posts(spark, root, once=("text", "timestamp")), [keyword]), "hour")
 
 
 # Hashtags --------------------------------------------------------------------------
@@ -187,6 +190,11 @@ def hashtag_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
     return hashtags.hashtag_cooccurrence(posts(spark, root))
 
 
+def hashtag_bursts(spark: SparkSession, root: str) -> DataFrame:
+    """What is trending: per hour, the ten hashtags that rise most above the day before."""
+    return hashtags.hashtag_bursts(posts(spark, root))
+
+
 def hashtag_clusters(spark: SparkSession, root: str) -> DataFrame:
     from postlens.operators.graph import hashtag_clusters as clusters
     return clusters(posts(spark, root))

@@ -391,3 +391,24 @@ FROM reqs r JOIN docs d ON len(r.kw) > 0 AND (
   OR (r.mode = 'all' AND len(list_filter(r.kw, lambda k: NOT list_contains(d.toks, k))) = 0)
   OR (r.mode = 'substring' AND len(list_filter(r.kw, lambda k: contains(d.low, k))) > 0))
 """
+
+HASHTAG_BURSTS_SQL = _with_posts(f"""
+, counts AS (
+  SELECT bucket, tag, count(*) AS n FROM (
+    SELECT {_HOUR} AS bucket, unnest({_TAGS}) AS tag FROM posts WHERE "timestamp" IS NOT NULL
+  ) GROUP BY 1, 2
+), rising AS (
+  SELECT c.bucket, c.tag, c.n, coalesce(sum(b.n), 0)::BIGINT AS n_before
+  FROM counts c LEFT JOIN counts b
+    ON b.tag = c.tag AND b.bucket < c.bucket AND b.bucket >= c.bucket - INTERVAL 24 HOUR
+  GROUP BY ALL
+)
+SELECT bucket, row_number() OVER (PARTITION BY bucket ORDER BY 24 * n - n_before DESC, n DESC, tag)::INT
+         AS rank, tag, n, n_before, n - n_before / 24.0::DOUBLE AS rise
+FROM rising WHERE 24 * n > n_before QUALIFY rank <= 10
+""")
+
+STORE_APPLY_DELETIONS_SQL = """
+SELECT * FROM stored_posts
+WHERE id NOT IN (SELECT post_id FROM deletion_notices WHERE post_id IS NOT NULL)
+"""

@@ -7,20 +7,22 @@ processed. Outputs and checkpoints go to a fresh folder under the session's
 checkpoint directory, and the jobs return what they wrote.
 """
 
-import time
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.operators.enrich import enrich_posts as _enrich
 from postlens.operators.enrich import storable_posts
+from postlens.operators.messages import read_post_messages
 from postlens.plans.posts import lexicon
 from postlens.schemas import TOPIC_SCHEMA
 from postlens.settings import fresh_dir
-from postlens.sources.tables import read_topic, stream_table, stream_topic
+from postlens.sources.files import is_file
+from postlens.sources.tables import read_topic, stream_table, stream_topic, table_path
 from postlens.streaming import jobs
+from postlens.streaming.control import run_until_stopped
 from postlens.streaming.store import batch_counts as _batch_counts
 from postlens.streaming.store import read_store
+from postlens.streaming.topics import TopicSink, read_published
 
 ARCHIVE_LINES = "file_name string, line_no long, line string"
 
@@ -43,11 +45,11 @@ def topic_subscribe(spark: SparkSession, root: str, max_files_per_trigger: int =
 
 
 def stream_enrich(spark: SparkSession, root: str) -> DataFrame:
-    """Every message enriched in Append mode; the rows a console run prints."""
+    """Every message enriched and printed untruncated in Append mode; returns the printed rows."""
     out = fresh_dir(spark, "stream-enrich")
-    _run(jobs.stream_enrich(stream_topic(spark, root), lexicon(spark, root), f"{out}/ck",
-                            sink="parquet", path=f"{out}/data", trigger="available_now"))
-    return spark.read.parquet(f"{out}/data")
+    _run(jobs.stream_to_store(stream_topic(spark, root), lexicon(spark, root), f"{out}/data",
+                              f"{out}/ck", trigger="available_now", prepare=jobs.print_rows))
+    return read_store(spark, f"{out}/data").drop("batch_id")
 
 
 def console_sink(spark: SparkSession, root: str, max_files_per_trigger: int = 1) -> DataFrame:
@@ -73,6 +75,23 @@ def feed_to_store(spark: SparkSession, root: str) -> DataFrame:
         "hashtags", "username", "user_location", "processed_at", "sentiment")
 
 
+def feed_to_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The main job as a document feed; the documents of all committed batches."""
+    out = fresh_dir(spark, "feed-documents")
+    _run(jobs.feed_to_documents(stream_topic(spark, root), lexicon(spark, root), f"{out}/documents",
+                                f"{out}/ck", trigger="available_now"))
+    return read_store(spark, f"{out}/documents", committed=True).drop("batch_id")
+
+
+def enriched_feed_publish(spark: SparkSession, root: str, topic: str = "enriched-posts") -> DataFrame:
+    """Every storable message published as an enriched post to another topic, and read back."""
+    out = fresh_dir(spark, "feed-publish")
+    sink = TopicSink(f"{out}/topic", topic, failed=f"{out}/failed")
+    _run(jobs.publish_posts(stream_topic(spark, root), lexicon(spark, root), sink, f"{out}/ck",
+                            trigger="available_now"))
+    return read_post_messages(read_published(spark, f"{out}/topic", topic))
+
+
 def batch_counts(spark: SparkSession, root: str) -> DataFrame:
     """Rows stored by each micro-batch of the main job."""
     out = fresh_dir(spark, "feed-counts")
@@ -117,6 +136,16 @@ def archive_backfill(spark: SparkSession, root: str, max_files_per_trigger: int
     return spark.read.parquet(f"{out}/data")
 
 
+def archive_to_topic(spark: SparkSession, root: str, topic: str = "social-posts",
+                     max_files_per_trigger: int = None) -> DataFrame:
+    """Replay the archive into a topic; returns the published (key, value) pairs."""
+    out = fresh_dir(spark, "archive-topic")
+    lines = stream_table(spark, root, "post_archive", ARCHIVE_LINES, max_files_per_trigger)
+    sink = TopicSink(f"{out}/topic", topic, failed=f"{out}/failed")
+    _run(jobs.replay_archive(lines, sink, f"{out}/rejected", f"{out}/ck"))
+    return read_published(spark, f"{out}/topic", topic)
+
+
 def _live(spark, root, start, keys, label):
     """Run a live view to the end of the topic; ``keys`` None means a Complete-mode view."""
     out = fresh_dir(spark, label)
@@ -163,21 +192,22 @@ def stream_resume(spark: SparkSession, root: str, batches_per_run: int = 2,
                   max_files_per_trigger: int = None) -> DataFrame:
     """The main job stopped every ``batches_per_run`` micro-batches and resumed to the topic's end.
 
-    The topic is first laid out as one file per core, so that it takes several micro-batches.
+    A topic that is a single file is first laid out as one file per core, since a file is the least
+    that a micro-batch can take.
     """
     out = fresh_dir(spark, "stream-resume")
     cores = spark.sparkContext.defaultParallelism
-    read_topic(spark, root).repartition(cores).write.parquet(f"{out}/topic_messages.parquet")
-    done = False
-    while not done:
-        stream = stream_topic(spark, out, max_files_per_trigger or max(cores // 4, 1))
-        query = jobs.feed_to_store(stream, lexicon(spark, root), f"{out}/store", f"{out}/ck",
+    if is_file(spark, table_path(root, "topic_messages")):
+        read_topic(spark, root).repartition(cores).write.parquet(table_path(out, "topic_messages"))
+        root, tables = out, root
+    else:
+        tables = root
+    stopped = True
+    while stopped:
+        stream = stream_topic(spark, root, max_files_per_trigger or max(cores // 4, 1))
+        query = jobs.feed_to_store(stream, lexicon(spark, tables), f"{out}/store", f"{out}/ck",
                                    trigger="available_now")
-        while query.isActive and len(query.recentProgress) < batches_per_run:
-            time.sleep(0.1)
-        done = not query.isActive
-        query.stop()
-        if query.exception():
-            raise query.exception()
+        stopped = run_until_stopped(
+            query, lambda: len(query.recentProgress) >= batches_per_run, poll_seconds=0.1)
     return read_store(spark, f"{out}/store").select(
         "source_partition", "source_offset", "batch_id", "id", "text", "timestamp", "sentiment")

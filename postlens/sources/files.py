@@ -37,3 +37,21 @@ def checkpoint_started(spark: SparkSession, checkpoint: str) -> bool:
     """Whether a streaming checkpoint has committed at least one batch."""
     fs, p = _fs_path(spark, f"{checkpoint.rstrip('/')}/commits")
     return bool(fs.exists(p)) and len(fs.listStatus(p)) > 0
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has made itself."""
+    fs, p = _fs_path(spark, path)
+    fs.delete(p, True)
+
+
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file, visible at once and whole; an existing one is an error."""
+    fs, p = _fs_path(spark, path)
+    fs.create(p, False).close()
+
+
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names in a folder, in order; none if there is no such folder."""
+    fs, p = _fs_path(spark, path)
+    return sorted(str(f.getPath().getName()) for f in fs.listStatus(p)) if fs.exists(p) else []

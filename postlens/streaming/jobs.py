@@ -6,16 +6,24 @@ query has its own checkpoint folder, so a restart resumes from the last
 committed micro-batch instead of re-reading the topic.
 """
 
-from pyspark.sql import DataFrame
+import logging
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from postlens.functions.hashtags import post_tags
 from postlens.functions.sentiment import Lexicon, label_score
 from postlens.operators.documents import shape_documents
 from postlens.operators.enrich import enrich_posts, storable_posts
+from postlens.operators.messages import post_messages
 from postlens.operators.search import keyword_search
 from postlens.sources.sinks import append_documents
-from postlens.streaming.store import BatchStore, refuse_foreign_store
+from postlens.streaming.store import BatchStore, read_store, refuse_foreign_store
+from postlens.streaming.topics import TopicSink
+
+log = logging.getLogger(__name__)
 
 
 def _trigger(writer, trigger):
@@ -33,17 +41,6 @@ def store_columns(posts: DataFrame) -> DataFrame:
             .withColumnRenamed("offset", "source_offset"))
 
 
-def document_writer(target: str, fmt: str = "parquet", **options):
-    """A batch writer that appends each micro-batch to a document store.
-
-    A batch that runs again after a failure appends its documents again.
-    """
-    def write(batch: DataFrame, batch_id: int) -> None:
-        append_documents(shape_documents(batch), target, fmt, **options)
-
-    return write
-
-
 def feed_to_store(messages: DataFrame, lexicon: Lexicon, store: str, checkpoint: str,
                   trigger="10 seconds", on_error: str = "fail", timeout: float = None,
                   cap: int = None, cap_order=None, query_name: str = None, writer=None):
@@ -51,7 +48,7 @@ def feed_to_store(messages: DataFrame, lexicon: Lexicon, store: str, checkpoint:
 
     Rows keep ``source_partition`` and ``source_offset``; nothing is
     de-duplicated by id. A new checkpoint over a non-empty store is refused.
-    ``writer`` stores each batch elsewhere, such as :func:`document_writer`.
+    ``writer`` stores each batch elsewhere.
     """
     spark = messages.sparkSession
     refuse_foreign_store(spark, store, checkpoint)
@@ -65,32 +62,91 @@ def feed_to_store(messages: DataFrame, lexicon: Lexicon, store: str, checkpoint:
     return _trigger(stream, trigger).start()
 
 
+def collection_writer(**options):
+    """A batch writer for a MongoDB collection; ``options`` name the server and the collection.
+
+    A document's ``_id`` is its message's place in the topic. A batch that runs again therefore
+    replaces its own documents, while a replayed message, which has a place of its own, adds one.
+    """
+    place = F.concat_ws("-", "source_partition", "source_offset")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        documents = shape_documents(batch.withColumn("_id", place), keep=("_id",))
+        append_documents(documents, "", "mongodb", operationType="replace", upsertDocument="true",
+                         idFieldList="_id", **options)
+
+    return write
+
+
+def feed_to_documents(messages: DataFrame, lexicon: Lexicon, documents: str, checkpoint: str,
+                      trigger="10 seconds", on_error: str = "fail", timeout: float = None,
+                      fmt: str = "parquet", writer=None):
+    """The main job as a document feed: every storable message appended as a store document.
+
+    Nothing is updated or removed, so a replayed message adds a document. Each batch is a part of the
+    collection with a commit record. A batch that broke off and runs again replaces its part, and
+    ``read_store(..., committed=True)`` leaves out parts without a record, so every document is seen
+    once. ``writer`` stores batches elsewhere, such as :func:`collection_writer`.
+    """
+    refuse_foreign_store(messages.sparkSession, documents, checkpoint)
+    rows = store_columns(storable_posts(messages, lexicon))
+    store = BatchStore(documents, fmt, on_error, timeout, prepare=shape_documents, writer=writer)
+    return _trigger(rows.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
+                    .foreachBatch(store), trigger).start()
+
+
+def publish_posts(messages: DataFrame, lexicon: Lexicon, sink: TopicSink, checkpoint: str,
+                  trigger="10 seconds"):
+    """Publish every storable message as an enriched post to another topic."""
+    posts = post_messages(storable_posts(messages, lexicon))
+    return _trigger(posts.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
+                    .foreachBatch(sink), trigger).start()
+
+
 def stream_to_store(messages: DataFrame, lexicon: Lexicon, store: str, checkpoint: str,
-                    trigger="10 seconds", on_error: str = "fail"):
-    """Every enriched message (no filter) stored under its micro-batch id."""
+                    trigger="10 seconds", on_error: str = "fail", prepare=None):
+    """Every enriched message (no filter) stored under its micro-batch id.
+
+    With ``prepare=print_rows`` the rows are also printed as they are written.
+    """
     spark = messages.sparkSession
     refuse_foreign_store(spark, store, checkpoint)
     rows = enrich_posts(messages, lexicon)
     return _trigger(rows.writeStream.outputMode("append")
                     .option("checkpointLocation", checkpoint)
-                    .foreachBatch(BatchStore(store, on_error=on_error)), trigger).start()
+                    .foreachBatch(BatchStore(store, on_error=on_error, prepare=prepare)),
+                    trigger).start()
+
+
+def print_rows(rows: DataFrame, write_line=print) -> DataFrame:
+    """The same rows; each is printed whole, as JSON, by the task that reads it.
+
+    No row passes through the driver. Tasks print to their executor's log, which in a local session
+    is the console. ``write_line`` takes each row's text.
+    """
+    def show(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for line in batch.column(0).to_pylist():
+                write_line(line)
+            yield batch.select(range(1, batch.num_columns))
+
+    return rows.select(F.to_json(F.struct("*")), "*").mapInArrow(show, rows.schema)
 
 
 class ConsolePrinter:
-    """``foreachBatch`` sink that prints every row whole, as JSON, one partition at a time.
+    """``foreachBatch`` sink that prints every row from the tasks (:func:`print_rows`).
 
     ``printed`` has (batch id, rows) of each batch.
     """
 
-    def __init__(self):
-        self.printed = []
+    def __init__(self, write_line=print):
+        self.write_line, self.printed = write_line, []
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        rows = 0
-        for row in batch.select(F.to_json(F.struct("*"))).toLocalIterator():
-            print(row[0])
-            rows += 1
-        self.printed.append((batch_id, rows))
+        seen = Observation()
+        counted = batch.observe(seen, F.count(F.lit(1)).alias("rows"))
+        print_rows(counted, self.write_line).write.format("noop").mode("overwrite").save()
+        self.printed.append((batch_id, seen.get["rows"]))
 
 
 def stream_enrich(messages: DataFrame, lexicon: Lexicon, checkpoint: str, sink: str = "console",
@@ -123,6 +179,31 @@ def archive_backfill(lines: DataFrame, lexicon: Lexicon, path: str, checkpoint:
                     .option("checkpointLocation", checkpoint).option("path", path), trigger).start()
 
 
+def replay_archive(lines: DataFrame, sink: TopicSink, rejected: str, checkpoint: str,
+                   trigger="available_now"):
+    """Publish the valid records of a streamed archive as keyed messages.
+
+    ``lines`` is as in :func:`archive_backfill`. Refused lines are logged and kept with their reasons
+    under ``rejected``; failed sends are handled by ``sink``. Neither ends the replay.
+    """
+    from postlens.operators.archive import LINE_KEY, encode_lines
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            refused, seen = batch.where(F.col("reason").isNotNull()), Observation()
+            (refused.select(*LINE_KEY, "line", "reason", "detail")
+             .observe(seen, F.count(F.lit(1)).alias("lines"))
+             .write.mode("overwrite").parquet(f"{rejected}/batch_id={batch_id}"))
+            log.info("archive batch %s: %s lines refused", batch_id, seen.get["lines"])
+            sink(batch.where(F.col("reason").isNull()), batch_id)
+        finally:
+            batch.unpersist()
+
+    return _trigger(encode_lines(lines).writeStream.option("checkpointLocation", checkpoint)
+                    .foreachBatch(publish), trigger).start()
+
+
 def copy_topic(messages: DataFrame, path: str, checkpoint: str, trigger="available_now"):
     """Append the topic's rows, unchanged, to a Parquet folder (a topic subscriber)."""
     return _trigger(messages.writeStream.outputMode("append").format("parquet")
@@ -157,7 +238,7 @@ def latest_batch(spark, path: str) -> DataFrame:
 
 def current_view(spark, path: str, keys) -> DataFrame:
     """Latest emitted row per key of an :class:`UpdateLog` folder (Update mode)."""
-    rows = spark.read.parquet(path)
+    rows = read_store(spark, path)
     value_cols = [c for c in rows.columns if c not in keys and c != "batch_id"]
     if not keys:
         last = rows.agg(F.max("batch_id").alias("batch_id"))

@@ -11,7 +11,8 @@ import pytest
 from pyspark.sql import Row, SparkSession
 
 TABLES = ["topic_messages", "sentiment_lexicon", "post_archive", "stored_posts",
-          "model_annotations", "labeled_posts", "search_requests", "map_viewports"]
+          "model_annotations", "labeled_posts", "search_requests", "map_viewports",
+          "store_writes", "deletion_notices"]
 
 
 def data_root() -> str:

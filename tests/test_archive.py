@@ -7,9 +7,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from postlens.operators import archive
+from postlens.operators import archive, decode
 from postlens.operators.decode import decode_messages
-from postlens.plans import archives
+from postlens.operators.enrich import enrich_posts
+from postlens.plans import archives, posts, streams
+from postlens.settings import fresh_dir
+from postlens.sources.sinks import publish
+from postlens.sources.tables import stream_table
+from postlens.streaming import jobs
+from postlens.streaming.topics import TopicSink, read_published
 
 
 def _is_num(v):
@@ -230,3 +236,65 @@ def test_only_whole_standard_json_objects_pass(spark):
                                   "file_name string, line_no long, line string")
     got = {r.line_no: r.reason for r in archive.validate_lines(lines).collect()}
     assert got == {i: c[1] for i, c in enumerate(cases)}
+
+
+def made_up_line(**changes):
+    record = {"created_at": "Mon May 04 10:00:00 +0000 2026", "id": 7, "id_str": "7", "text": "made up",
+              "truncated": False, "source": "web", "user": {"id": 1, "id_str": "1", "name": "n",
+                                                            "screen_name": "s"},
+              "entities": {"hashtags": [], "urls": [], "user_mentions": [], "symbols": []}}
+    return json.dumps(record | changes)
+
+
+def test_a_line_cannot_bring_its_own_closing_marker(spark):
+    tail = ',{"_end":true}]'
+    lines = spark.createDataFrame([("f", 1, made_up_line()), ("f", 2, made_up_line() + tail)],
+                                  "file_name string, line_no long, line string")
+    assert [r.line_no for r in archive.valid_lines(lines).collect()] == [1]
+    messages = lines.select("line_no", F.col("line").cast("binary").alias("value"))
+    decoded = decode.decode_frame(messages, keep=("line_no",)).collect()
+    assert {r.line_no: r.text for r in decoded} == {1: "made up", 2: None}
+
+
+def test_messages_keep_large_numbers(spark):
+    entities = {"hashtags": [{"text": "Rain", "indices": [99999999999, 12345678901234567890123]}],
+                "urls": [{"url": "u", "expanded_url": "e", "display_url": "d", "indices": [0, 2 ** 40]}],
+                "user_mentions": [], "symbols": []}
+    line = made_up_line(entities=entities, id=2 ** 60 + 1)
+    lines = spark.createDataFrame([("f", 1, line)], "file_name string, line_no long, line string")
+    assert json.loads(archive.encode_messages(lines).first().value) == json.loads(line)
+
+
+def test_replay_publishes_valid_lines_and_survives_a_failed_send(spark, sf0001):
+    def pairs(rows):
+        return sorted((r.key, json.dumps(json.loads(r.value), sort_keys=True)) for r in rows.collect())
+
+    want = archives.message_encode(spark, sf0001)
+    assert pairs(streams.archive_to_topic(spark, sf0001)) == pairs(want)
+
+    out = fresh_dir(spark, "replay")
+    lines = spark.read.parquet(f"{sf0001}/post_archive.parquet")
+    lines.repartition(3).write.parquet(f"{out}/post_archive.parquet")
+
+    def send(messages, target, **options):
+        if target.endswith("batch_id=1"):
+            raise OSError("made-up broker failure")
+        publish(messages, target, **options)
+
+    stream = stream_table(spark, out, "post_archive", streams.ARCHIVE_LINES, 1)
+    sink = TopicSink(f"{out}/topic", failed=f"{out}/failed", send=send)
+    jobs.replay_archive(stream, sink, f"{out}/rejected", f"{out}/ck").awaitTermination()
+    sent = read_published(spark, f"{out}/topic")
+    failed = spark.read.parquet(f"{out}/failed").select("key", "value")
+    assert 0 < failed.count() < want.count() and pairs(sent.union(failed)) == pairs(want)
+    rejected = spark.read.parquet(f"{out}/rejected").drop("batch_id")
+    assert rejected.exceptAll(archive.rejected_lines(lines)).count() == 0
+    assert rejected.count() == lines.count() - want.count()
+
+
+def test_backfill_equals_enriching_the_valid_lines(spark, sf0001):
+    got = streams.archive_backfill(spark, sf0001)
+    valid = archive.valid_lines(spark.read.parquet(f"{sf0001}/post_archive.parquet"))
+    want = enrich_posts(valid, posts.lexicon(spark, sf0001), ("file_name", "line_no"), value_col="line")
+    assert got.columns == want.columns and got.count() == valid.count() > 0
+    assert got.drop("processed_at").exceptAll(want.drop("processed_at")).count() == 0

@@ -1,6 +1,10 @@
 """Physical plans: enrichment stays one JVM stage and scans read only what they need."""
 
+import datetime as dt
+
+from postlens.operators.documents import shape_documents
 from postlens.plans import posts
+from postlens.sources.sinks import producer_options, subscriber_options
 
 
 def plan_text(df) -> str:
@@ -56,3 +60,38 @@ def test_archive_lines_are_parsed_once(spark, sf001):
     for job in (archives.archive_rejects, archives.archive_scan, archives.message_encode,
                 archives.archive_count):
         assert optimized_text(job(spark, sf001)).count("from_json") == 1, job.__name__
+
+
+def test_searches_clean_each_text_and_parse_each_time_once(spark, sf001):
+    for job in (posts.keyword_search, posts.map_points, posts.time_range, posts.keyword_trend_hourly,
+                posts.keyword_sentiment_daily):
+        plan = optimized_text(job(spark, sf001))
+        assert plan.count("https?") <= 1 and plan.lower().count("rlike") <= 1, job.__name__
+
+
+def test_a_fixed_clock_stamps_every_row(spark, sf0001):
+    clock = dt.datetime(2026, 6, 1, 12, 0, 0, 250_000)
+    processed = posts.stamp_processed_at(spark, sf0001, clock).select("processed_at").distinct()
+    assert [r[0] for r in processed.collect()] == [clock]
+    millis = str(int(clock.replace(tzinfo=dt.timezone.utc).timestamp() * 1000))
+    for job in (posts.stamp_stored_at, posts.document_shape):
+        assert [r[0] for r in job(spark, sf0001, clock).select("created_at").distinct().collect()] == [millis]
+
+
+def test_documents_have_text_for_everything(spark):
+    # Made-up posts: one complete, one with nothing but its id and text.
+    rows = [("1", "a", dt.datetime(2026, 5, 4, 9, 8, 7), ["Rain", None, "rain"], "ann", "positive"),
+            ("2", "", None, None, None, None)]
+    posts_ = spark.createDataFrame(rows, "id string, text string, timestamp timestamp, "
+                                   "hashtags array<string>, username string, sentiment string")
+    got = [tuple(r)[:-1] for r in shape_documents(posts_).orderBy("id").collect()]
+    assert got == [("1", "a", "ann", "2026-05-04 09:08:07.0", ["Rain", "rain"], ("positive",)),
+                   ("2", "", "", "", [], ("neutral",))]
+
+
+def test_kafka_options_acknowledge_everywhere_and_start_at_the_earliest():
+    sent = producer_options("broker:9092", "posts", acks="0", client_id="x", **{"batch.size": 5})
+    assert (sent["kafka.acks"], sent["kafka.retries"], sent["kafka.enable.idempotence"]) == ("all", "3", "true")
+    assert (sent["topic"], sent["kafka.bootstrap.servers"], sent["kafka.batch.size"]) == ("posts", "broker:9092", "5")
+    read = subscriber_options("broker:9092", "posts", max_offsets_per_trigger=100)
+    assert (read["subscribe"], read["startingOffsets"], read["maxOffsetsPerTrigger"]) == ("posts", "earliest", "100")

@@ -286,21 +286,3 @@ def test_a_topic_with_nothing_storable_gives_empty_results(spark):
     jobs.live_trend(storable_posts(topic_stream(spark, folder), LEXICON), f"{out}/live",
                     f"{out}/live-ck").awaitTermination()
     assert jobs.current_view(spark, f"{out}/live", ["bucket"]).count() == 0
-
-
-def test_console_prints_every_row_whole(spark, capsys):
-    folder = small_topic(spark)
-    printer = jobs.ConsolePrinter()
-    jobs.stream_enrich(topic_stream(spark, folder), LEXICON, scratch(spark, "console"),
-                       trigger="available_now", printer=printer).awaitTermination()
-    assert sorted(printer.printed) == [(0, 25), (1, 25), (2, 25)]
-
-
-def test_feed_writes_documents(spark):
-    folder, out = small_topic(spark), scratch(spark, "documents")
-    jobs.feed_to_store(topic_stream(spark, folder), LEXICON, f"{out}/store", f"{out}/ck",
-                       trigger="available_now",
-                       writer=jobs.document_writer(f"{out}/docs", "json")).awaitTermination()
-    documents = spark.read.json(f"{out}/docs")
-    assert documents.count() == 75 and {"id", "created_at", "sentiment"} <= set(documents.columns)
-    assert {r.rows for r in batch_counts(spark, f"{out}/store").collect()} == {25}
