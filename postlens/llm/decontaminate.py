@@ -29,6 +29,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
+from postlens.llm.tables import free_name, text_slices
+from postlens.operators.bits import KeyBits
+
 WINDOW = 5
 TABLE_BITS = 22
 #: Units of measure that follow a number.
@@ -140,8 +143,7 @@ def _parts(rows: DataFrame, key: str, cut, *more: StructField) -> DataFrame:
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for i in range(0, whole.num_rows, 2_000):
-                batch = whole.slice(i, 2_000)
+            for batch in text_slices(whole):
                 for columns in cut(batch.column(key), Windows(batch.column("text"))):
                     yield pa.RecordBatch.from_arrays(columns, schema.names)
 
@@ -230,9 +232,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id",
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.8) -> DataFrame:
     """The rows of ``docs``, all columns kept, that hold no benchmark item.
 
-    Documents are known by their text's digest, so null and repeated ids don't matter.
+    Documents are known by their text's digest, so null and repeated ids don't matter. Only texts
+    that may hold an item are shuffled, to be told apart by their digests; the others pass through.
     """
-    digest = F.md5("text")
+    digest, name = F.md5("text"), free_name(docs, "leaked")
     leaks = find_leaks(docs.select(digest.alias("digest"), "text"), benchmark, "digest", least)
-    leaked = leaks.select(F.col("digest").alias("__leaked")).distinct()
-    return docs.join(leaked, digest == F.col("__leaked"), "left_anti")
+    leaked = leaks.select(F.col("digest").alias(name)).distinct().checkpoint()
+    suspect = KeyBits(leaked, name).may_hold(F.coalesce(digest, F.lit("")))
+    held = docs.where(suspect).join(leaked, digest == F.col(name), "left_anti")
+    return docs.where(~suspect).unionByName(held)

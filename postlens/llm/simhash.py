@@ -25,6 +25,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
+from postlens.llm.tables import free_name
+from postlens.operators.bits import KeyBits
 from postlens.operators.graph import connected_components
 
 BITS = 64
@@ -162,12 +164,20 @@ def keep_one_per_group(docs: DataFrame, shingle: int = 3, distance: int = 3) ->
     """The rows of ``docs``, all columns kept, that stand for their near-duplicate group.
 
     Each group keeps the row with its smallest id; of rows that repeat that id and text one stays.
+    A row whose id is its own and that has no group passes through as it is. Only the others are
+    shuffled, and fingerprinted once more to tell rows with one id apart.
     """
-    kept = (_grouped(docs, shingle, distance)
-            .where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+    grouped = _grouped(docs, shingle, distance).checkpoint()
+    kept = (grouped.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
             .groupBy("root", F.col("doc_id").alias("kept_id")).agg(F.min("fp").alias("kept_fp")))
-    own = _fingerprints("text", F.lit(shingle))
-    marked = docs.withColumn("__fp", own)
-    return (marked.join(kept, marked["doc_id"].eqNullSafe(kept["kept_id"])
-                        & (marked["__fp"] == kept["kept_fp"]), "left_semi")
-            .dropDuplicates(["doc_id", "__fp"]).select(*[docs[c] for c in docs.columns]))
+    goes = ~F.col("doc_id").eqNullSafe(F.col("component_id"))
+    shared = (grouped.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n"), F.max(goes).alias("goes"))
+              .where((F.col("n") > 1) | F.col("goes")))
+    in_question = KeyBits(shared, "doc_id").may_hold(F.col("doc_id"))
+
+    fp = free_name(docs, "fp")
+    marked = docs.where(in_question).withColumn(fp, _fingerprints("text", F.lit(shingle)))
+    held = (marked.join(kept, marked["doc_id"].eqNullSafe(kept["kept_id"])
+                        & (marked[fp] == kept["kept_fp"]), "left_semi")
+            .dropDuplicates(["doc_id", fp]).drop(fp))
+    return docs.where(~in_question).unionByName(held)
