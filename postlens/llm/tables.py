@@ -17,7 +17,7 @@ def free_name(rows: DataFrame, name: str) -> str:
 
 
 def text_slices(batch: pa.RecordBatch, column: str = "text",
-                most_bytes: int = 2 << 20) -> Iterator[pa.RecordBatch]:
+                most_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """The batch in slices of at most so many bytes of text, or of one longer text."""
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
     ends, start = np.cumsum(sizes, dtype=np.int64), 0

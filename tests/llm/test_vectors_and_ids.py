@@ -9,7 +9,6 @@ import random
 
 import numpy as np
 import pytest
-import regex
 import tiktoken
 from pyspark.sql import functions as F
 
@@ -165,8 +164,13 @@ def test_ids_equal_the_tokenizer_library_and_decode_to_the_text(spark, library):
         assert bytes(row.back) == text.encode()
 
 
-def test_a_full_store_of_pieces_starts_anew():
-    pieces = byte_pairs.PieceIds(byte_pairs.read_ranks(), most=3)
-    words = regex.findall(SPLIT, "one two three four five one two")
-    assert [pieces[w] for w in words] == [byte_pairs.merge_piece(w.encode(), pieces.ranks) for w in words]
-    assert len(pieces) <= 3
+def test_pieces_merged_together_equal_pieces_merged_alone():
+    draw, ranks = random.Random(8), byte_pairs.read_ranks()
+    pieces = byte_pairs.PieceIds(ranks, most=3)
+    for size in [1, 2, 9, 80]:
+        words = ["".join(draw.choice("aeinrsté漢 ") for _ in range(draw.randrange(1, size + 1)))
+                 for _ in range(500)]
+        got = pieces.encode([words, [], words[:9]])
+        want = [i for w in words for i in byte_pairs.merge_piece(w.encode(), ranks)]
+        assert got[0].tolist() == want and got[1].size == 0
+        assert got[2].tolist() == want[:len(got[2])]
