@@ -23,16 +23,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from postlens.llm.tables import text_slices
 from postlens.llm.tokens import Tokenizer
 
 PIECES = ("start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 
-def document_ids(tokenizer: Tokenizer, batch: pa.RecordBatch,
-                 rows: int = 2_000) -> Iterator[tuple[int | None, np.ndarray]]:
-    """(doc_id, ids and a final 0) per row; ``rows`` texts are encoded together."""
-    for i in range(0, batch.num_rows, rows):
-        part = batch.slice(i, rows)
+def document_ids(tokenizer: Tokenizer,
+                 batch: pa.RecordBatch) -> Iterator[tuple[int | None, np.ndarray]]:
+    """(doc_id, ids and a final 0) per row; texts of some megabytes are encoded together."""
+    for part in text_slices(batch):
         ids, starts = tokenizer.column(part.column("text"))
         for k, doc_id in enumerate(part.column("doc_id").to_pylist()):
             yield doc_id, np.append(ids[starts[k]:starts[k + 1]], np.uint32(0))

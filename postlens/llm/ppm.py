@@ -235,7 +235,7 @@ def _requests(frequent):
             tokens = np.bincount(block.text, minlength=size) + 1
             texts = pa.StructArray.from_arrays(
                 [part.column("doc_id"), part.column("held_out"), pa.array(tokens.astype(np.int64)),
-                 pa.array(np.concatenate(score))], ["doc_id", "held_out", "n_tokens", "score"])
+                 pa.array(np.concatenate(score).astype(float))], ["doc_id", "held_out", "n_tokens", "score"])
             names = ["block", "kind", "key", "places", "texts"]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([number]), pa.array([TEXTS], pa.int32()), pa.array([number]),
