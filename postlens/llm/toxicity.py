@@ -1,24 +1,25 @@
 """Toxicity scores from two class-conditional Kneser-Ney word models.
 
-One model is fitted on texts labelled toxic, one on ordinary texts. A word counts by its
-*continuations*: how many different words it follows within the class. A passage copied into many
-documents therefore counts once, and a rare word that follows a single word is discounted to
-nothing and falls back on counts that both models share, where it says nothing either way.
+One model is fitted on texts labelled toxic, one on ordinary texts. Each predicts a word from the
+word before it. Pairs of words count by how many different words they follow within the class, and
+single words likewise, so a passage copied into many documents counts once. What the discounts
+take from a class's pairs goes to the pairs of both classes together, from there to the class's
+single words, and at last to single words of both classes. A rare expression therefore says little
+either way, while words that are ordinary one by one and toxic in some order are told apart.
 
 A text is compared by its length-normalised log-likelihoods under the two models, over the whole
 text and over its most telling words, and a logistic curve fitted on texts the models have not
 seen turns the difference into a score between 0 and 1.
 
-Defined results for odd rows: a null or empty text, or one without known words, gets the score of
-zero evidence; null ids and repeated ids of labels are resolved before fitting (null ids are
-ignored, a repeated id is toxic if any of its labels is); with only one class among the labels,
-every text scores 0.
+Defined results for odd rows: a null or empty text gets the score of zero evidence; null ids and
+repeated ids of labels are resolved before fitting (null ids are ignored, a repeated id is toxic if
+any of its labels is); with only one class among the labels, every text scores 0.
 """
 
 import math
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -29,22 +30,49 @@ LETTERS = re.compile(r"[^\W\d_]+")
 STRONGEST = 2
 
 
+@dataclass
+class WordModels:
+    """Both classes' models over numbered words; number 0 stands for any word not kept.
+
+    ``words`` holds each word's probability by itself, toxic and ordinary. ``left`` holds the share
+    of a word's followers that the discounts took, and ``pairs`` what each kept pair retains: toxic,
+    ordinary, and both classes together. ``keys`` are the pairs' sorted numbers.
+    """
+
+    numbers: dict[str, int]
+    words: np.ndarray
+    left: np.ndarray
+    keys: np.ndarray
+    pairs: np.ndarray
+
+    def ratios(self, words: list[str]) -> np.ndarray:
+        """log P(word | word before, toxic) - log P(word | word before, ordinary), word by word."""
+        number = self.numbers.get
+        ids = np.array([number("", 0), *(number(w, 0) for w in words)], dtype=np.int64)
+        before, ids = ids[:-1], ids[1:]
+        key = before * self.words.shape[1] + ids
+        at = np.searchsorted(self.keys, key)
+        kept = self.pairs[:, at] * (self.keys[at] == key)
+        p = kept[:2] + self.left[:2, before] * (kept[2] + self.left[2, before] * self.words[:, ids])
+        return np.log(p[0] / p[1])
+
+
 @dataclass
 class ToxicityModel:
-    """Log-likelihood ratio per known word, and the logistic curve over a text's two averages."""
+    """Word models of both classes, and the logistic curve over a text's two averages."""
 
-    ratios: dict[str, float] = field(default_factory=dict)
+    models: WordModels | None = None
     intercept: float = -30.0
     slopes: tuple[float, float] = (0.0, 0.0)
 
     def averages(self, text: str | None) -> tuple[float, float]:
         """Mean log-likelihood difference over all words, and over the strongest ones."""
         words = LETTERS.findall((text or "").lower())
-        if not words:
+        if not words or self.models is None:
             return 0.0, 0.0
-        known = [r for r in map(self.ratios.get, words) if r is not None]
-        top = sorted(known, reverse=True)[:STRONGEST]
-        return sum(known) / len(words), sum(x for x in top if x > 0) / STRONGEST
+        ratios = self.models.ratios(words)
+        top = np.sort(ratios)[-STRONGEST:]
+        return float(ratios.mean()), float(top[top > 0].sum() / STRONGEST)
 
     def score(self, text: str | None) -> float:
         whole, strongest = self.averages(text)
@@ -57,21 +85,37 @@ def _discounted(n: np.ndarray) -> np.ndarray:
     return n - np.minimum(n, 1) - 0.5 * (n > 1) - 0.5 * (n > 2)
 
 
-def word_ratios(words: list[str], toxic: np.ndarray, ordinary: np.ndarray) -> dict[str, float]:
-    """log P(word | toxic) - log P(word | ordinary) from continuation counts per class.
+def word_models(words: pd.DataFrame, pairs: pd.DataFrame) -> WordModels | None:
+    """The two models from counts per class; None if a class has no word that follows two others.
 
-    Both models give the mass taken by the discounts to the same shared backoff distribution, so
-    a word that is too rare in both gets a ratio of exactly zero and is left out.
+    ``words`` has ``word``, ``toxic`` and ``ordinary`` (different words before it) and
+    ``toxic_next`` and ``ordinary_next`` (the counts of all pairs it begins). ``pairs`` has
+    ``before``, ``word``, ``toxic`` and ``ordinary`` for pairs counted twice or more.
     """
-    kept = [_discounted(toxic), _discounted(ordinary)]
-    if not len(words) or min(k.sum() for k in kept) <= 0:
-        return {}
-    total = toxic.sum() + ordinary.sum()
-    backoff = 1.0 - sum(k.sum() for k in kept) / total
-    shared = backoff * (toxic + ordinary + 0.5) / (total + 0.5 * (len(words) + 1))
-    p = [(1.0 - backoff) * k / k.sum() + shared for k in kept]
-    ratio = np.log(p[0] / p[1])
-    return {w: float(r) for w, r in zip(words, ratio, strict=True) if r != 0.0}
+    count = words[["toxic", "ordinary"]].to_numpy(dtype=float).T
+    kept = _discounted(count)
+    if not len(words) or kept.sum(axis=1).min() <= 0:
+        return None
+    total, size = count.sum(), len(words) + 1
+    backoff = 1.0 - kept.sum() / total
+    shared = np.append(0.5, count.sum(axis=0) + 0.5) / (total + 0.5 * size)
+    single = np.tile(backoff * shared, (2, 1))
+    single[:, 1:] += (1.0 - backoff) * kept / kept.sum(axis=1, keepdims=True)
+
+    numbers = dict(zip(words["word"], range(1, size), strict=True))
+    before = pairs["before"].map(numbers).to_numpy(dtype=np.int64)
+    keys = before * size + pairs["word"].map(numbers).to_numpy(dtype=np.int64)
+    order = np.argsort(keys)
+    before, keys = before[order], keys[order]
+    found = pairs[["toxic", "ordinary"]].to_numpy(dtype=float).T[:, order]
+    follows = np.ones((3, size))
+    follows[:2, 1:] = words[["toxic_next", "ordinary_next"]].to_numpy(dtype=float).T
+    follows[2, 1:] = follows[:2, 1:].sum(axis=0)
+    share = _discounted(np.vstack([found, found.sum(axis=0)])) / np.maximum(follows[:, before], 1)
+    left = 1.0 - np.array([np.bincount(before, weights=s, minlength=size) for s in share])
+    # A last key that no pair reaches keeps every search inside the arrays.
+    return WordModels(numbers, single, left, np.append(keys, np.iinfo(np.int64).max),
+                      np.column_stack([share, np.zeros(3)]))
 
 
 def fit_curve(x: np.ndarray, y: np.ndarray, ridge: float = 0.05) -> np.ndarray:
@@ -102,6 +146,28 @@ def _sample(docs: DataFrame, labels: DataFrame, rows: int) -> DataFrame:
             .where(F.col("text").isNotNull()).dropDuplicates(["doc_id"]))
 
 
+def _word_counts(texts: DataFrame) -> tuple[pd.DataFrame, pd.DataFrame]:
+    """Counts of words and of repeated pairs per class, from ``toxic`` and ``text``."""
+    letters = F.expr(r"regexp_extract_all(lower(text), '\\p{L}+', 0)")
+    pairs = (texts.select("toxic", letters.alias("w"))
+             .select("toxic", F.explode(F.arrays_zip(
+                 F.concat(F.array(F.lit(""), F.lit("")), F.col("w")).alias("first"),
+                 F.concat(F.array(F.lit("")), F.col("w")).alias("before"),
+                 F.col("w").alias("word"))).alias("three"))
+             .select("toxic", "three.*").where("word is not null").distinct()
+             .groupBy("before", "word")
+             .agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("ordinary"))
+             .checkpoint())
+    none = F.lit(0)
+    after = pairs.select("word", (F.col("toxic") > 0).cast("int").alias("toxic"),
+                         (F.col("ordinary") > 0).cast("int").alias("ordinary"),
+                         none.alias("toxic_next"), none.alias("ordinary_next"))
+    ahead = pairs.select("before", none, none, "toxic", "ordinary")
+    totals = ["toxic", "ordinary", "toxic_next", "ordinary_next"]
+    words = after.union(ahead).groupBy("word").agg(*(F.sum(c).alias(c) for c in totals))
+    return words.toPandas(), pairs.where("toxic + ordinary > 1").toPandas()
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = 12_000) -> ToxicityModel:
     """Fit the two word models and the score curve on labelled documents.
 
@@ -112,19 +178,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = 12_000) -> Toxi
     sample = (_sample(docs, labels, rows)
               .withColumn("fold", F.pmod(F.xxhash64(F.col("doc_id"), F.lit("fold")), F.lit(5)))
               .checkpoint())
-    letters = F.expr(r"regexp_extract_all(lower(text), '\\p{L}+', 0)")
-    follows = (sample.where("fold > 0").select("toxic", letters.alias("w"))
-               .select("toxic", F.explode(F.arrays_zip(
-                   F.concat(F.array(F.lit("")), F.col("w")).alias("before"),
-                   F.col("w").alias("word"))).alias("pair"))
-               .select("toxic", "pair.before", "pair.word").where("word is not null").distinct())
-    counts = (follows.groupBy("word")
-              .agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("ordinary"))
-              .toPandas())
-    model = ToxicityModel(word_ratios(counts["word"].tolist(),
-                                      counts["toxic"].to_numpy(dtype=float),
-                                      counts["ordinary"].to_numpy(dtype=float)))
-    if not model.ratios:
+    model = ToxicityModel(word_models(*_word_counts(sample.where("fold > 0"))))
+    if model.models is None:
         return model
 
     @F.pandas_udf("array<double>")
@@ -144,13 +199,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = 12_000) -> Toxi
 
 def toxicity_score(model: ToxicityModel, spark):
     """A column function ``text -> score`` that uses the fitted model on the executors."""
-    shared = spark.sparkContext.broadcast((model.ratios, model.intercept, model.slopes))
+    shared = spark.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        scorer = ToxicityModel(*shared.value)
         for texts in batches:
-            yield pd.Series([scorer.score(t) for t in texts], dtype="float64")
+            yield pd.Series([shared.value.score(t) for t in texts], dtype="float64")
 
     return score
 
