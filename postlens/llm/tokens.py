@@ -10,6 +10,7 @@ import tiktoken
 
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
          r"|\s+(?!\S)|\s+")
+END_MARK = "<|endoftext|>"
 
 
 def _starts(counts: np.ndarray) -> np.ndarray:
@@ -19,8 +20,8 @@ def _starts(counts: np.ndarray) -> np.ndarray:
 class Tokenizer:
     """Encodes texts with ``byte_bpe_50k`` of a vocabulary folder.
 
-    The folder defaults to the one TOKENIZER_DIR names. Strings of special tokens count as
-    ordinary text.
+    The folder defaults to the one TOKENIZER_DIR names. The end mark written out in a text becomes
+    its own id, the one after all others.
     """
 
     def __init__(self, folder: str | None = None):
@@ -28,11 +29,11 @@ class Tokenizer:
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)}
         self.encoding = tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT, mergeable_ranks=ranks,
-                                          special_tokens={})
-        self.n_bytes = np.array([len(b) for b in ranks], dtype=np.int64)
+                                          special_tokens={END_MARK: len(ranks)})
+        self.n_bytes = np.array([len(b) for b in [*ranks, END_MARK]], dtype=np.int64)
 
     def ids(self, text: str) -> np.ndarray:
-        return self.encoding.encode_to_numpy(text, disallowed_special=())
+        return self.encoding.encode_to_numpy(text, allowed_special="all")
 
     def column(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, and where each text's ids start (one more entry for the end).
