@@ -23,6 +23,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -85,37 +87,45 @@ def _discounted(n: np.ndarray) -> np.ndarray:
     return n - np.minimum(n, 1) - 0.5 * (n > 1) - 0.5 * (n > 2)
 
 
-def word_models(words: pd.DataFrame, pairs: pd.DataFrame) -> WordModels | None:
+def word_models(words: pa.Table, pairs: pa.Table) -> WordModels | None:
     """The two models from counts per class; None if a class has no word that follows two others.
 
-    ``words`` has ``word``, ``toxic`` and ``ordinary`` (different words before it) and
-    ``toxic_next`` and ``ordinary_next`` (the counts of all pairs it begins). ``pairs`` has
+    ``words`` has ``word``, ``toxic`` and ``ordinary`` (different words before it),
+    ``toxic_next`` and ``ordinary_next`` (the counts of all pairs it begins) and ``size``, how many
+    words the row stands for; the words not kept share a row without a word. ``pairs`` has
     ``before``, ``word``, ``toxic`` and ``ordinary`` for pairs counted twice or more.
     """
-    count = words[["toxic", "ordinary"]].to_numpy(dtype=float).T
+    def rows(table: pa.Table, *names: str) -> np.ndarray:
+        return np.array([table[n].to_numpy() for n in names], dtype=float).reshape(len(names), -1)
+
+    others = words.filter(pc.is_null(words["word"]))
+    words = words.filter(pc.is_valid(words["word"]))
+    count = rows(words, "toxic", "ordinary")
     kept = _discounted(count)
-    if not len(words) or kept.sum(axis=1).min() <= 0:
+    if kept.sum(axis=1).min() <= 0:
         return None
-    total, size = count.sum(), len(words) + 1
+    rest, rest_size = rows(others, "toxic", "ordinary").sum(), rows(others, "size").sum() + 1
+    total, size = count.sum() + rest, len(words) + 1
     backoff = 1.0 - kept.sum() / total
-    shared = np.append(0.5, count.sum(axis=0) + 0.5) / (total + 0.5 * size)
-    single = np.tile(backoff * shared, (2, 1))
+    shared = np.append(rest / rest_size, count.sum(axis=0)) + 0.5
+    single = np.tile(backoff * shared / (total + 0.5 * (len(words) + rest_size)), (2, 1))
     single[:, 1:] += (1.0 - backoff) * kept / kept.sum(axis=1, keepdims=True)
 
-    numbers = dict(zip(words["word"], range(1, size), strict=True))
-    before = pairs["before"].map(numbers).to_numpy(dtype=np.int64)
-    keys = before * size + pairs["word"].map(numbers).to_numpy(dtype=np.int64)
+    known = words["word"].combine_chunks()
+    before, after = (pc.index_in(pairs[c], value_set=known).to_numpy().astype(np.int64) + 1
+                     for c in ("before", "word"))
+    keys = before * size + after
     order = np.argsort(keys)
     before, keys = before[order], keys[order]
-    found = pairs[["toxic", "ordinary"]].to_numpy(dtype=float).T[:, order]
+    found = rows(pairs, "toxic", "ordinary")[:, order]
     follows = np.ones((3, size))
-    follows[:2, 1:] = words[["toxic_next", "ordinary_next"]].to_numpy(dtype=float).T
+    follows[:2, 1:] = rows(words, "toxic_next", "ordinary_next")
     follows[2, 1:] = follows[:2, 1:].sum(axis=0)
     share = _discounted(np.vstack([found, found.sum(axis=0)])) / np.maximum(follows[:, before], 1)
     left = 1.0 - np.array([np.bincount(before, weights=s, minlength=size) for s in share])
     # A last key that no pair reaches keeps every search inside the arrays.
-    return WordModels(numbers, single, left, np.append(keys, np.iinfo(np.int64).max),
-                      np.column_stack([share, np.zeros(3)]))
+    return WordModels(dict(zip(known.to_pylist(), range(1, size), strict=True)), single, left,
+                      np.append(keys, np.iinfo(np.int64).max), np.column_stack([share, np.zeros(3)]))
 
 
 def fit_curve(x: np.ndarray, y: np.ndarray, ridge: float = 0.05) -> np.ndarray:
@@ -146,7 +156,7 @@ def _sample(docs: DataFrame, labels: DataFrame, rows: int) -> DataFrame:
             .where(F.col("text").isNotNull()).dropDuplicates(["doc_id"]))
 
 
-def _word_counts(texts: DataFrame) -> tuple[pd.DataFrame, pd.DataFrame]:
+def _word_counts(texts: DataFrame) -> tuple[pa.Table, pa.Table]:
     """Counts of words and of repeated pairs per class, from ``toxic`` and ``text``."""
     letters = F.expr(r"regexp_extract_all(lower(text), '\\p{L}+', 0)")
     pairs = (texts.select("toxic", letters.alias("w"))
@@ -158,14 +168,19 @@ def _word_counts(texts: DataFrame) -> tuple[pd.DataFrame, pd.DataFrame]:
              .groupBy("before", "word")
              .agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("ordinary"))
              .checkpoint())
-    none = F.lit(0)
+    repeated, none = F.col("toxic") + F.col("ordinary") > 1, F.lit(0)
     after = pairs.select("word", (F.col("toxic") > 0).cast("int").alias("toxic"),
                          (F.col("ordinary") > 0).cast("int").alias("ordinary"),
-                         none.alias("toxic_next"), none.alias("ordinary_next"))
-    ahead = pairs.select("before", none, none, "toxic", "ordinary")
-    totals = ["toxic", "ordinary", "toxic_next", "ordinary_next"]
-    words = after.union(ahead).groupBy("word").agg(*(F.sum(c).alias(c) for c in totals))
-    return words.toPandas(), pairs.where("toxic + ordinary > 1").toPandas()
+                         none.alias("toxic_next"), none.alias("ordinary_next"),
+                         repeated.alias("paired"))
+    ahead = pairs.select("before", none, none, "toxic", "ordinary", repeated)
+    totals = [F.sum(c).alias(c) for c in ("toxic", "ordinary", "toxic_next", "ordinary_next")]
+    words = after.union(ahead).groupBy("word").agg(*totals, F.max("paired").alias("paired"))
+    # Words that no discount leaves anything of behave alike and come as one row.
+    told = F.col("paired") | (F.greatest("toxic", "ordinary") > 1)
+    words = (words.withColumn("word", F.when(told, F.col("word"))).groupBy("word")
+             .agg(*totals, F.count("*").alias("size")))
+    return words.toArrow(), pairs.where(repeated).toArrow()
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = 12_000) -> ToxicityModel:
