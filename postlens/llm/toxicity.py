@@ -28,6 +28,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postlens.settings import fresh_dir
+
 LETTERS = re.compile(r"[^\W\d_]+")
 STRONGEST = 2
 
@@ -159,15 +161,19 @@ def _sample(docs: DataFrame, labels: DataFrame, rows: int) -> DataFrame:
 def _word_counts(texts: DataFrame) -> tuple[pa.Table, pa.Table]:
     """Counts of words and of repeated pairs per class, from ``toxic`` and ``text``."""
     letters = F.expr(r"regexp_extract_all(lower(text), '\\p{L}+', 0)")
-    pairs = (texts.select("toxic", letters.alias("w"))
-             .select("toxic", F.explode(F.arrays_zip(
-                 F.concat(F.array(F.lit(""), F.lit("")), F.col("w")).alias("first"),
-                 F.concat(F.array(F.lit("")), F.col("w")).alias("before"),
-                 F.col("w").alias("word"))).alias("three"))
-             .select("toxic", "three.*").where("word is not null").distinct()
-             .groupBy("before", "word")
-             .agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("ordinary"))
-             .checkpoint())
+    path = fresh_dir(texts.sparkSession, "word-pairs")
+    (texts.select("toxic", letters.alias("w"))
+     .select("toxic", F.explode(F.arrays_zip(
+         F.concat(F.array(F.lit(""), F.lit("")), F.col("w")).alias("first"),
+         F.concat(F.array(F.lit("")), F.col("w")).alias("before"),
+         F.col("w").alias("word"))).alias("three"))
+     .where("three.word is not null")
+     .select("toxic", F.xxhash64("three.first").alias("first"), "three.before", "three.word")
+     .distinct()
+     .groupBy("before", "word")
+     .agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("ordinary"))
+     .write.parquet(path))
+    pairs = texts.sparkSession.read.parquet(path)
     repeated, none = F.col("toxic") + F.col("ordinary") > 1, F.lit(0)
     after = pairs.select("word", (F.col("toxic") > 0).cast("int").alias("toxic"),
                          (F.col("ordinary") > 0).cast("int").alias("ordinary"),
