@@ -12,6 +12,7 @@ from postlens.functions.sentiment import Lexicon
 from postlens.operators.enrich import enrich_posts, storable_posts
 from postlens.plans import posts, streams
 from postlens.schemas import TOPIC_SCHEMA
+from postlens.sources.files import list_names
 from postlens.sources.tables import read_topic, stream_table
 from postlens.streaming import jobs
 from postlens.streaming.store import BatchStore, batch_counts, read_store
@@ -286,3 +287,23 @@ def test_a_topic_with_nothing_storable_gives_empty_results(spark):
     jobs.live_trend(storable_posts(topic_stream(spark, folder), LEXICON), f"{out}/live",
                     f"{out}/live-ck").awaitTermination()
     assert jobs.current_view(spark, f"{out}/live", ["bucket"]).count() == 0
+
+
+def test_batches_do_not_grow_with_the_number_of_files(spark, sf0001):
+    root = scratch(spark, "many-files")
+    read_topic(spark, sf0001).repartition(40).write.parquet(f"{root}/topic_messages.parquet")
+    archive = spark.read.parquet(f"{sf0001}/post_archive.parquet")
+    archive.repartition(40).write.parquet(f"{root}/post_archive.parquet")
+    spark.read.parquet(f"{sf0001}/sentiment_lexicon.parquet").write.parquet(
+        f"{root}/sentiment_lexicon.parquet")
+    messages = read_topic(spark, root).count()
+
+    printed = streams.console_sink(spark, root).collect()
+    assert 1 < len(printed) <= 8 and sum(r.rows for r in printed) == messages
+    filled = streams.archive_backfill(spark, root)
+    folder = filled.inputFiles()[0].rsplit("/data/", 1)[0]
+    assert 1 < len([n for n in list_names(spark, f"{folder}/ck/commits") if n.isdigit()]) <= 8
+    assert filled.count() == streams.archive_backfill(spark, sf0001).count()
+    resumed = streams.stream_resume(spark, root)
+    assert 1 < resumed.select("batch_id").distinct().count() <= 4
+    assert resumed.count() == streams.feed_to_store(spark, root).count()
