@@ -307,3 +307,17 @@ def test_batches_do_not_grow_with_the_number_of_files(spark, sf0001):
     resumed = streams.stream_resume(spark, root)
     assert 1 < resumed.select("batch_id").distinct().count() <= 4
     assert resumed.count() == streams.feed_to_store(spark, root).count()
+
+
+def few_files(spark, tables):
+    root = small_topic(spark)
+    spark.read.parquet(f"{tables}/sentiment_lexicon.parquet").write.parquet(
+        f"{root}/sentiment_lexicon.parquet")
+    return root
+
+
+def test_resumed_feed_uses_all_cores_with_few_files(spark, sf0001):
+    resumed = streams.stream_resume(spark, few_files(spark, sf0001))
+    assert resumed.count() == 75
+    # every task with rows writes one file
+    assert len(resumed.inputFiles()) >= 3 * spark.sparkContext.defaultParallelism
