@@ -321,3 +321,13 @@ def test_resumed_feed_uses_all_cores_with_few_files(spark, sf0001):
     assert resumed.count() == 75
     # every task with rows writes one file
     assert len(resumed.inputFiles()) >= 3 * spark.sparkContext.defaultParallelism
+
+
+def test_a_batch_has_several_files_for_each_core(spark, sf0001):
+    cores = spark.sparkContext.defaultParallelism
+    root = scratch(spark, "some-files")
+    read_topic(spark, sf0001).repartition(4 * cores).write.parquet(f"{root}/topic_messages.parquet")
+    spark.read.parquet(f"{sf0001}/sentiment_lexicon.parquet").write.parquet(
+        f"{root}/sentiment_lexicon.parquet")
+    printed = streams.console_sink(spark, root).collect()
+    assert [r.rows for r in printed] == [read_topic(spark, root).count()]
