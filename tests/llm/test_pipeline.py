@@ -57,6 +57,14 @@ def test_columns_with_the_names_that_stages_use_stay(spark):
     assert tables.free_name(docs, "FP") == "_FP"
 
 
+def test_texts_in_question_are_fingerprinted_once(spark):
+    text = "one made up text of some words"
+    docs = spark.createDataFrame([(1, text), (2, text), (3, None)], "doc_id long, text string")
+    kept = simhash.keep_one_per_group(docs)
+    assert kept._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 3]
+
+
 def test_slices_hold_few_bytes_and_every_row(spark):
     import pyarrow as pa
 
