@@ -283,3 +283,22 @@ def test_saved_searches_match_every_pair_tested(spark, sf001):
                 expected.add((r.request_id, d.id))
     got = [tuple(r) for r in saved_searches(docs, requests).collect()]
     assert len(got) == len(set(got)) and set(got) == expected and expected
+
+
+def test_saved_searches_send_each_id_once_and_keep_odd_rows(spark):
+    from postlens.operators.search import saved_searches
+
+    # Made-up documents and searches: stored twice, asked twice, and without an id.
+    docs = spark.createDataFrame(
+        [("a", "Flood on Main road"), ("a", "Flood on Main road"), ("a", "road is open"),
+         (None, "flood"), ("b", None), ("c", "")], "id string, text string")
+    requests = spark.createDataFrame(
+        [(1, "flood road", None), (1, "flood road", None), (1, "open", "all"), (None, "flood", "any"),
+         (None, "loo", "substring"), (2, "main flood", "all"), (3, "main open", "all")],
+        "request_id long, keywords string, match_mode string")
+    found = saved_searches(docs, requests)
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(
+        [(1, "a"), (1, None), (2, "a"), (None, "a"), (None, None)], key=str)
+    assert "hashpartitioning(request_id" not in found._jdf.queryExecution().executedPlan().toString()
+    assert saved_searches(docs.limit(0), requests).count() == 0
+    assert saved_searches(docs, requests.limit(0)).count() == 0
