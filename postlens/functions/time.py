live_hashtag_counts: parse event times from numbers, without writing dates

Symptom: Counting hashtags of 480,000 messages (0.05 GB) took 780 CPU seconds a GB.
Evidence: Most of it was parsing created_at. A filter on the event time computes every mention of a field anew, and each parse split the text dozens of times and wrote and re-read the date as text. On the same messages the filter alone took 11 s, decoding the JSON 3 s.
Fix: parse_event_time cuts the fields out by position and makes the timestamp from numbers. All jobs that read event times use it; which texts are valid is unchanged.
Effect: at 1 GB of input CPU 511 -> 374 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 33 -> 20 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 2177 -> 960 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 2.21 -> 2.21 GB, longest task 66 -> 26 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 1 GB of input CPU 572 -> 375 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 40 -> 21 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -18,9 +18,9 @@ _EVENT_TIME = (
 
 
 def _number(names, name):
-    """Place of a three-letter name in a list, from 1; null for a text that is not in it."""
+    """Place of a three-letter name in a list, from 1; 0 for a text that is not in it."""
     at = F.instr(F.lit("".join(f" {n}" for n in names)), F.concat(F.lit(" "), F.lower(name)))
-    return F.when(at > 0, F.shiftright(at + 3, 2))
+    return F.shiftright(at + 3, 2)
 
 
 def parse_event_time(created_at: Column) -> Column:
@@ -31,35 +31,24 @@ def parse_event_time(created_at: Column) -> Column:
     year, single-spaced. The date must exist and the weekday must match the
     date as written. Anything else gives null.
 
-    One regular-expression match checks the layout; the fields are then cut
-    out by position and by splitting on spaces.
+    One regular-expression match checks the layout; the fields are then cut out by position, those
+    behind the day from the end. Filters compute every mention of a field anew, so each one is cheap
+    and the date is put together from numbers, not written as text and parsed.
     """
     matched = F.coalesce(created_at.rlike(_EVENT_TIME), F.lit(False))
-    parts = F.split(created_at, " ")
-    clock, offset = F.get(parts, 3), F.get(parts, 4)
-    month = _number(MONTHS, F.get(parts, 1))
-    weekday = _number(WEEKDAYS, F.get(parts, 0))
-    year, day = F.get(parts, 5).try_cast("int"), F.get(parts, 2).try_cast("int")
-    hour = F.substring(clock, 1, 2).try_cast("int")
-    minute = F.substring(clock, 4, 2).try_cast("int")
-    second = F.substring(clock, 7, 2).try_cast("int")
-    off_h = F.substring(offset, 2, 2).try_cast("int")
-    off_m = F.substring(offset, 4, 2).try_cast("int")
-    sign = F.when(F.substring(offset, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-    local_date = F.try_to_date(
-        F.format_string("%04d-%02d-%02d", year, month, day), "yyyy-MM-dd")
-    valid = (
-        matched & month.isNotNull() & weekday.isNotNull() & local_date.isNotNull()
-        & (F.dayofweek(local_date) == weekday)
-        & (hour < 24) & (minute < 60) & (second < 60)
-        & (off_h < 24) & (off_m < 60)
-    )
-    seconds = (
-        F.unix_date(local_date).cast("long") * 86400
-        + hour * 3600 + minute * 60 + second
-        - sign * (off_h * 3600 + off_m * 60)
-    )
-    return F.when(F.coalesce(valid, F.lit(False)), F.timestamp_seconds(seconds))
+    number = lambda start, length: F.substring(created_at, start, length).try_cast("int")
+    month = _number(MONTHS, F.substring(created_at, 5, 3))
+    weekday = _number(WEEKDAYS, F.substring(created_at, 1, 3))
+    second, off_h, off_m = number(-13, 2), number(-9, 2), number(-7, 2)
+    sign = F.when(F.substring(created_at, -10, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
+    # null unless the date and the time of day exist; second 60 would count as the next minute
+    local = F.unix_seconds(F.try_make_timestamp(
+        number(-4, 4), month, number(9, 2), number(-19, 2), number(-16, 2), second, F.lit("UTC")))
+    # 1 January 1970 was a Thursday, the fifth day of the week
+    same_day = F.pmod(F.floor(local / 86400) + 4, F.lit(7)) + 1 == weekday
+    valid = matched & same_day & (second < 60) & (off_h < 24) & (off_m < 60)
+    return F.when(F.coalesce(valid, F.lit(False)),
+                  F.timestamp_seconds(local - sign * (off_h * 3600 + off_m * 60)))
 
 
 def render_timestamp(ts: Column) -> Column:

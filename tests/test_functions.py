@@ -68,6 +68,14 @@ EVENT_TIMES = [
     ("Thu Sep 12 24:04:05 +0000 2013", None),
     ("Thu Sep  12 03:04:05 +0000 2013", None),
     ("not a date", None),
+    ("", None),
+    ("Thu Sep 12 03:04:60 +0000 2013", None),
+    ("Thu Sep 12 03:60:05 +0000 2013", None),
+    ("Thu Sep 12 03:04:05 -2359 2013", dt.datetime(2013, 9, 13, 3, 3, 5)),
+    ("Thu Sep 12 03:04:05 +2400 2013", None),
+    ("Thu Abc 12 03:04:05 +0000 2013", None),
+    ("Abc Sep 12 03:04:05 +0000 2013", None),
+    ("Mon Jan 1 00:00:00 +0000 0001", dt.datetime(1, 1, 1)),
 ]
 
 

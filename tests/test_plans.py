@@ -69,6 +69,13 @@ def test_searches_clean_each_text_and_parse_each_time_once(spark, sf001):
         assert plan.count("https?") <= 1 and plan.lower().count("rlike") <= 1, job.__name__
 
 
+def test_filters_on_event_time_write_and_parse_no_dates(spark, sf001):
+    # A filter computes every mention of a field anew.
+    for job in (posts.trend_hourly, posts.hashtag_daily_counts):
+        plan = optimized_text(job(spark, sf001)).lower()
+        assert "gettimestamp" not in plan and "split(" not in plan, job.__name__
+
+
 def test_a_fixed_clock_stamps_every_row(spark, sf0001):
     clock = dt.datetime(2026, 6, 1, 12, 0, 0, 250_000)
     processed = posts.stamp_processed_at(spark, sf0001, clock).select("processed_at").distinct()
